@@ -5,8 +5,13 @@ import pytest
 from hearth.session import build_session
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Python workers import the package from the working tree.
+    os.environ["PYTHONPATH"] = ":".join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
     session = build_session(
         "local[8]",
         **{
@@ -15,6 +20,7 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.environment["PYTHONPATH"] = os.environ["PYTHONPATH"]
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
