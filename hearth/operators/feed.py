@@ -353,3 +353,32 @@ def last_predictions(board: DataFrame, predictions: DataFrame) -> DataFrame:
         F.col("_last.prediction").alias("last_prediction"),
         F.col("_last.t").alias("last_prediction_ts"),
     )
+
+
+def track_states(events: DataFrame) -> DataFrame:
+    """Each event with the entity's previous state and the home's current state map.
+
+    ``home_state`` maps every entity of the home with an event up to and
+    including this one (in ``(t, event_id)`` order) to its latest new state;
+    a NULL state stays a NULL value.
+    """
+    w = Window.partitionBy(*ENTITY).orderBy("t", "event_id")
+    rows = events.select("event_id", *ENTITY, "t", "new_state").withColumn(
+        "prev_state", F.lag("new_state").over(w)
+    )
+    entities = events.select("home_id", F.col("entity_id").alias("_entity")).distinct()
+    cells = rows.select("event_id", "home_id", "t").join(entities, "home_id")
+    cells = cells.withColumn("_t", F.col("t")).withColumn("_k", F.col("event_id"))
+    vals = events.select(
+        "home_id", F.col("entity_id").alias("_entity"), F.col("t").alias("_t"),
+        F.col("event_id").alias("_k"), "new_state",
+    )
+    found = asof_latest(
+        vals, cells, ["home_id", "_entity"], "_t", "_k", F.struct("new_state"), include_equal=True, out_col="_s"
+    )
+    states = found.where(F.col("_s").isNotNull()).groupBy("event_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("_entity"), F.col("_s.new_state")))).alias("home_state")
+    )
+    return rows.join(states, "event_id", "left").select(
+        "event_id", *ENTITY, F.col("t").alias("ts"), "prev_state", "home_state"
+    )
