@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import packing, sharding, tokens
+from hearth.llm import packing, sharding, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,13 @@ def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model of two thirds of the labelled ones; a third is held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    third = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3
+    scored = toxicity.score(docs.select("doc_id", "text"), toxicity.fit(docs, labels.where(third != 1)))
+    return scored.select(
+        "doc_id", (third == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

@@ -25,10 +25,10 @@ class Words:
     codes: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """64-bit hash of every word, in place order."""
+    def hashes(self, letters: int | None = None) -> np.ndarray:
+        """64-bit hash of every word, or of its first ``letters``, in place order."""
         own = np.fromiter(
-            (xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in self.distinct),
+            (xxhash.xxh3_64_intdigest(w[:letters]) for w in self.distinct),
             np.uint64,
             len(self.distinct),
         )
@@ -74,3 +74,15 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices of the spans [start, start + length), one span after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def translate(texts: pa.Array, table: bytes) -> pa.Array:
+    """Replace single bytes of texts without nulls; ``table`` maps bytes from 128 on to themselves."""
+    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    data = b"".join(texts.cast(pa.binary()).to_numpy(zero_copy_only=False)).translate(table)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(data))
+
+
+#: ASCII letters in lower case and digits stay, other ASCII characters become spaces.
+PLAIN_WORDS = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
