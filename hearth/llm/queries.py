@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import jaccard, packing, sharding, tokens, toxicity
+from hearth.llm import jaccard, licences, mixing, packing, sharding, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to, by shingles of five words."""
     return jaccard.similar_documents(_table(spark, folder, "documents"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases of every document, and the licences they name."""
+    return licences.scan_licences(_table(spark, folder, "documents"))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling decision for every document, to flatter shares of source, language and kind of text."""
+    docs = _table(spark, folder, "documents").withColumn("kind", mixing.text_kind())
+    return mixing.mix(docs, ["source", "lang", "kind"]).select(
+        "doc_id", "source", "lang", "kind", "n_tokens", "probability", "sampled"
+    )
