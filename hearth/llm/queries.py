@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import jaccard, licences, mixing, packing, sharding, tokens, toxicity
+from hearth.llm import jaccard, licences, mixing, packing, sharding, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(docs, ["source", "lang", "kind"]).select(
         "doc_id", "source", "lang", "kind", "n_tokens", "probability", "sampled"
     )
+
+
+def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal vectors of its label that each embedding belongs to."""
+    return vectors.near_vectors(_table(spark, folder, "embeddings"))
