@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import jaccard, licences, mixing, packing, sharding, tokens, toxicity, vectors
+from hearth.llm import jaccard, licences, mixing, packing, search, sharding, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly equal vectors of its label that each embedding belongs to."""
     return vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one, among all others."""
+    table = _table(spark, folder, "embeddings")
+    return search.nearest(table, table.where(F.col("vec_id") % 50 == 0))
