@@ -24,12 +24,13 @@ from hearth.llm.ragged import byte_slices, split_words, spread
 
 WORDS = 5
 PERCENT = 75
-BANDS = 24
-TILE_DOCS = 512
+#: A pair at 0.75 agrees in one band with probability 0.75 ** AGREE, and in none of all with 3e-9.
+BANDS, AGREE = 36, 3
+TILE_DOCS = 1024
 _RNG = np.random.default_rng(75)
 WORD_FACTORS = _RNG.integers(1, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-FACTORS = _RNG.integers(1, 1 << 63, 2 * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
-MASKS = _RNG.integers(0, 1 << 63, 2 * BANDS, np.uint64)
+FACTORS = _RNG.integers(1, 1 << 63, AGREE * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
+MASKS = _RNG.integers(0, 1 << 63, AGREE * BANDS, np.uint64)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +58,7 @@ def tile_keys(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     out = np.zeros((len(offsets) - 1, BANDS), np.uint64)
     for i, (mask, factor) in enumerate(zip(MASKS, FACTORS, strict=True)):
         least = np.minimum.reduceat((sets ^ mask) * factor, offsets[:-1])
-        out[:, i // 2] = (out[:, i // 2] ^ least) * FACTORS[i // 2]
+        out[:, i // AGREE] = (out[:, i // AGREE] ^ least) * FACTORS[i // AGREE]
     return out.view(np.int64)
 
 
@@ -116,30 +117,58 @@ def _similar(overlap, one, other):
     return 100 * overlap >= PERCENT * (one + other - overlap)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Give each member of a group the tiles it belongs to.
+def _star_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every member of a group meets the group's pivot.
 
-    A group of up to ``TILE_DOCS`` is one tile. A larger one is cut into bands
-    of set size and each band into parts; every two parts of the same or of
-    neighbouring bands make a tile.
+    A group of up to ``TILE_DOCS`` is whole in one tile; a larger one is dealt
+    over several, and its pivot is in all of them.
+    """
+    parts = F.ceil(F.col("size") / TILE_DOCS).cast("int")
+    part = F.pmod(F.xxhash64("doc_id"), parts)
+    placed = members.select(F.xxhash64("pivot", parts, part).alias("tile"), "doc_id", "pivot")
+    return placed.select("tile", "doc_id").union(placed.select("tile", "pivot")).distinct()
+
+
+def _band_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every two members of a group meet whose set sizes allow a link.
+
+    A group is cut into bands of set size and each band into parts; every two
+    parts of the same or of neighbouring bands make a tile.
     """
     parts = F.ceil(F.col("size") / TILE_DOCS).cast("int")
     band = F.floor(F.log("n_shingles") / F.lit(math.log(100 / PERCENT))).cast("int")
     own = F.struct(band.alias("band"), F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"))
-    steps = F.sequence(F.lit(-1), F.lit(1))
-    others = F.flatten(
-        F.transform(
-            steps,
-            lambda s: F.transform(
-                F.sequence(F.lit(0), F.col("parts") - 1),
-                lambda p: F.struct((F.col("own.band") + s).alias("band"), p.cast("int").alias("part")),
-            ),
-        )
-    )
-    large = members.withColumn("parts", parts).withColumn("own", own).withColumn("other", F.explode(others))
-    pair = F.concat_ws("/", F.least("own", "other").cast("string"), F.greatest("own", "other").cast("string"))
-    small = members.where(F.col("size") <= TILE_DOCS).select("key", F.lit("").alias("pair"), "doc_id")
-    return small.union(large.where(F.col("size") > TILE_DOCS).select("key", pair, "doc_id"))
+    near = members.select("key", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    near = near.withColumn("step", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))
+    other = F.struct((F.col("own.band") + F.col("step")).alias("band"), "part")
+    return near.select(F.xxhash64("key", F.least("own", other), F.greatest("own", other)).alias("tile"), "doc_id")
+
+
+def _rest_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which the few members not yet tied to their group's pivot meet all others."""
+    parts = F.ceil(F.col("size") / TILE_DOCS).cast("int")
+    own = F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+    part = F.explode(F.when(F.col("tied"), own).otherwise(F.sequence(F.lit(0), parts - 1))).alias("part")
+    return members.select("key", "doc_id", part).select(F.xxhash64("key", "part").alias("tile"), "doc_id")
+
+
+def _links(docs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Compare the documents of each tile; ``a`` and ``b`` tie each to the first one of its group."""
+    texts = docs.select("doc_id", "text").join(tiles.select("doc_id").distinct(), "doc_id")
+    rows = tiles.join(texts, "doc_id").groupBy("tile").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in range(len(batch)):
+                members = batch.column("docs").slice(tile, 1).flatten()
+                ids = members.field("doc_id")
+                found = [shingle_sets(texts) for _, texts in byte_slices(members.field("text"))]
+                sets = [s[a:b] for s, o in found for a, b in zip(o, o[1:], strict=False)]
+                _, first, group = np.unique(link_tile(sets), return_index=True, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([ids, ids.take(pa.array(first[group]))], ["a", "b"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return rows.select("docs").mapInArrow(verify, f"a {kind}, b {kind}").where("a != b")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -158,28 +187,31 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     places = distinct.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     groups = (
         places.groupBy("key")
-        .agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
+        .agg(
+            F.count("*").alias("size"),
+            F.min("doc_id").alias("pivot"),
+            F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"),
+        )
         .where("size > 1")
-        .groupBy("size", "who")  # the same documents often meet under several keys
+        .groupBy("size", "pivot", "who")  # the same documents often meet under several keys
         .agg(F.min("key").alias("key"))
     )
-    tiles = _tiles(places.join(groups.select("key", "size"), "key").distinct()).checkpoint()
-    texts = docs.select("doc_id", "text").join(tiles.select("doc_id").distinct(), "doc_id")
-    rows = tiles.join(texts, "doc_id").groupBy("key", "pair").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in range(len(batch)):
-                members = batch.column("docs").slice(tile, 1).flatten()
-                ids = members.field("doc_id")
-                found = [shingle_sets(texts) for _, texts in byte_slices(members.field("text"))]
-                sets = [s[a:b] for s, o in found for a, b in zip(o, o[1:], strict=False)]
-                _, first, group = np.unique(link_tile(sets), return_index=True, return_inverse=True)
-                yield pa.RecordBatch.from_arrays([ids, ids.take(pa.array(first[group]))], ["a", "b"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    links = rows.select("docs").mapInArrow(verify, f"a {kind}, b {kind}")
+    members = places.join(groups.drop("who"), "key").checkpoint()
+    links = _links(docs, _star_tiles(members)).checkpoint()
     found = connected_components(links)
+
+    # Large groups were dealt over several tiles. Members that did not get tied to the pivot must meet all others.
+    large = members.where(F.col("size") > TILE_DOCS)
+    roots = distinct.select("doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    roots = roots.select("doc_id", F.coalesce("component", "doc_id").alias("root"))
+    pivots = roots.select(F.col("doc_id").alias("pivot"), F.col("root").alias("pivot_root"))
+    tied = large.join(roots, "doc_id").join(pivots, "pivot").withColumn("tied", F.col("root") == F.col("pivot_root"))
+    loose = tied.where(~F.col("tied")).groupBy("key").agg(F.count("*").alias("loose"))
+    rest = tied.join(loose, "key").checkpoint()
+    if not rest.isEmpty():
+        few = F.col("loose") <= TILE_DOCS
+        tiles = _rest_tiles(rest.where(few)).union(_band_tiles(rest.where(~few))).distinct()
+        found = connected_components(links.union(_links(docs, tiles)))
     named = distinct.select("digest", F.col("doc_id").alias("node")).join(found, "node", "left")
     classes = named.select("digest", F.coalesce("component", "node").alias("component_id"))
     empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
