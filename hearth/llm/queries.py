@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import jaccard, licences, mixing, packing, search, sharding, tokens, toxicity, vectors
+from hearth.llm import jaccard, language_model, licences, mixing, packing, search, sharding, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +87,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five embeddings nearest to every fiftieth one, among all others."""
     table = _table(spark, folder, "embeddings")
     return search.nearest(table, table.where(F.col("vec_id") % 50 == 0))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model; a tenth is held out from learning."""
+    tenth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10
+    return language_model.score_texts(_table(spark, folder, "documents").withColumn("held_out", tenth == 0))

@@ -104,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> pd.DataFram
 
     kinds = dict(texts.dtypes)
     examples = texts.mapInArrow(hashed, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, features array<int>")
-    return examples.coalesce(1).mapInPandas(train, "feature int, weight double").toPandas()
+    return examples.repartition(1).mapInPandas(train, "feature int, weight double").toPandas()
 
 
 def score(docs: DataFrame, weights: pd.DataFrame) -> DataFrame:
