@@ -218,3 +218,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return signed.where("n_shingles > 0").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     ).union(empty)
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """Keep, with all columns, the document of smallest id in each group of near copies.
+
+    Documents that link with nothing stay, and so do those without an id. Of
+    rows that share an id, one stays.
+    """
+    found = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
+    unnamed = docs.where(F.col("doc_id").isNull())
+    return docs.join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(unnamed)

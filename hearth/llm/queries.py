@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import jaccard, language_model, licences, mixing, packing, search, sharding, tokens, toxicity, vectors
 
+#: Documents from this score on count as toxic.
+TOXIC = 0.7
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -50,14 +53,21 @@ def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _third() -> Column:
+    """Thirds of the documents by id; those of the second are never learned from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``score`` to ``docs``, by a model of two thirds of the labelled ones."""
+    return toxicity.score(docs, toxicity.fit(docs, labels.where(_third() != 1)))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by a model of two thirds of the labelled ones; a third is held out."""
-    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    third = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3
-    scored = toxicity.score(docs.select("doc_id", "text"), toxicity.fit(docs, labels.where(third != 1)))
-    return scored.select(
-        "doc_id", (third == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
-    )
+    scored = score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels"))
+    predicted = (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    return scored.select("doc_id", (_third() == 1).alias("held_out"), "score", predicted)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +80,14 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     return licences.scan_licences(_table(spark, folder, "documents"))
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Sampling decision for ``docs``, to flatter shares of source, language and kind of text."""
+    return mixing.mix(docs.withColumn("kind", mixing.text_kind()), ["source", "lang", "kind"])
+
+
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Sampling decision for every document, to flatter shares of source, language and kind of text."""
-    docs = _table(spark, folder, "documents").withColumn("kind", mixing.text_kind())
-    return mixing.mix(docs, ["source", "lang", "kind"]).select(
+    """Sampling decision for every document, with the cell it belongs to."""
+    return mix_documents(_table(spark, folder, "documents")).select(
         "doc_id", "source", "lang", "kind", "n_tokens", "probability", "sampled"
     )
 
