@@ -217,6 +217,39 @@ def _sweep(pairs: DataFrame, totals: Totals) -> Totals:
     return Totals(dense["seated"], dense["tables"], dense["parent"], discount)
 
 
+def _texts_of(rows: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Number over all slices of the text that each entry belongs to, and whether it is a training text."""
+    marks = _flat(rows, column)
+    lengths = rows.column(column).combine_chunks().value_lengths().fill_null(0).to_numpy()
+    return np.repeat(rows.column("slice").to_numpy(), lengths) + marks // 2, marks % 2 == 0
+
+
+def _pair_scores(rows: pa.Table, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+    """Text and log probability of every word after its context, averaged over seatings."""
+    text, trained = _texts_of(rows, "pair_texts")
+    pair, place = np.unique(_flat(rows, "pairs").view(np.uint32), return_inverse=True)
+    customers = np.bincount(place, trained, len(pair)).astype(np.int64)
+    context, dish = pair >> np.uint32(16), pair & np.uint32(0xFFFF)
+    opening = _openings(totals)[context] * _parent(totals)[dish]
+    rng = np.random.default_rng(TaskContext.get().partitionId())
+    sat, tables = customers > 0, np.zeros(len(pair))
+    for _ in range(SEATINGS):
+        tables[sat] += seat(customers[sat], opening[sat], totals.discount, rng) / SEATINGS
+    seated = customers - totals.discount * tables + opening
+    return text, np.log10(seated / (totals.seated[context] + STRENGTH))[place]
+
+
+def _rare_scores(rows: pa.Table, vocabulary: Vocabulary, discount: float) -> tuple[np.ndarray, ...]:
+    """Text, log probability among rare words, smoothed log count and presence in training texts, by rare word."""
+    text, trained = _texts_of(rows, "rare_texts")
+    word, place = np.unique(_flat(rows, "rare"), return_inverse=True)
+    seen = np.bincount(place, trained, len(word))
+    types = vocabulary.types - int((vocabulary.counts > 0).sum())
+    spread = (STRENGTH + discount * types) / (types + 1)
+    inner = (np.where(seen > 0, seen - discount, 0) + spread) / (vocabulary.tokens - vocabulary.counts.sum() + STRENGTH)
+    return text, np.log10(inner)[place], np.log10(seen + 0.1)[place], (seen > 0)[place]
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every text by a model of those not held out.
 
@@ -238,52 +271,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     start = Totals(spread_out, spread_out**0.9, spread_out, 0.8)
     totals = _sweep(_pairs(train, vocabulary, buckets, training_only=True), start)
 
-    rare_types = vocabulary.types - int((counts[END:] > 0).sum())
-    rare_tokens, all_known = counts[RARE], vocabulary.tokens + 0.1 * (vocabulary.types + 1)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = [b for b in batches if len(b)]
         if not gathered:
             return
         rows = pa.Table.from_batches(gathered)
+        text, log = _pair_scores(rows, totals)
+        rare_text, rare_log, base, known = _rare_scores(rows, vocabulary, totals.discount)
+        row = np.union1d(text, rare_text)
+        size, at = len(row), np.searchsorted(row, rare_text)
+        score = np.bincount(np.searchsorted(row, text), log, size) + np.bincount(at, rare_log, size)
+        known = np.bincount(at, known, size).astype(np.int64)
+        unknown = [pa.nulls(size, t) for t in (id_type, pa.bool_(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (row, score, np.bincount(at, base, size), known)), *unknown], names)
         slices = rows.column("slice").to_numpy()
-        parent, openings = _parent(totals), _openings(totals)
-
-        def texts_of(column: str) -> tuple[np.ndarray, np.ndarray]:
-            marks = _flat(rows, column).astype(np.int64)
-            lengths = rows.column(column).combine_chunks().value_lengths().fill_null(0).to_numpy()
-            return np.repeat(slices, lengths) + marks // 2, marks % 2 == 0
-
-        text, trained = texts_of("pair_texts")
-        pair, place = np.unique(_flat(rows, "pairs").view(np.uint32), return_inverse=True)
-        customers = np.bincount(place, trained, len(pair)).astype(np.int64)
-        context, dish = pair >> np.uint32(16), pair & np.uint32(0xFFFF)
-        rng = np.random.default_rng(TaskContext.get().partitionId())
-        opening = openings[context] * parent[dish]
-        sat = customers > 0
-        tables = np.zeros(len(pair))
-        for _ in range(SEATINGS):
-            tables[sat] += seat(customers[sat], opening[sat], totals.discount, rng) / SEATINGS
-        log = np.log10((customers - totals.discount * tables + opening) / (totals.seated[context] + STRENGTH))[place]
-
-        rare_text, rare_trained = texts_of("rare_texts")
-        word, at = np.unique(_flat(rows, "rare"), return_inverse=True)
-        seen = np.bincount(at, rare_trained, len(word))
-        spread = (STRENGTH + totals.discount * rare_types) / (rare_types + 1)
-        inner = np.log10((np.where(seen > 0, seen - totals.discount, 0) + spread) / (rare_tokens + STRENGTH))[at]
-
-        row, own = np.unique(np.concatenate([text, rare_text]), return_inverse=True)
-        none = np.zeros(len(text))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(row),
-                pa.array(np.bincount(own, np.concatenate([log, inner]), len(row))),
-                pa.array(np.bincount(own, np.concatenate([none, np.log10(seen + 0.1)[at]]), len(row))),
-                pa.array(np.bincount(own, np.concatenate([none, (seen > 0)[at]]), len(row)).astype(np.int64)),
-                *[pa.nulls(len(row), t) for t in (id_type, pa.bool_(), pa.int64())],
-            ],
-            names,
-        )
         for i in np.flatnonzero(rows.column("doc_id").is_valid().to_numpy()):
             head = {c: rows.column(c)[int(i)].values for c in PAIR_LISTS[4:]}
             size = len(head["doc_id"])
@@ -308,6 +309,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
         "n_tokens",
         "n_known",
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * float(np.log10(all_known))).alias("base_score"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(vocabulary.tokens + 0.1 * (vocabulary.types + 1)))).alias("base_score"),
         "score",
     )
