@@ -14,8 +14,8 @@ def _hook(edges: DataFrame, least: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of ``links`` (columns ``a`` and ``b``).
 
-    Returns ``node`` and ``component``; nodes without a link to another node,
-    and links with a null end, have no row. Each round ties every node's larger
+    Returns ``node`` and ``component`` of every node that is not the smallest of
+    its own component; links with a null end do not count. Each round ties every node's larger
     neighbours, then its smaller ones, to the smallest node near it, until only
     stars are left; rounds grow with the logarithm of the longest chain. A
     node's smallest neighbour is found by an aggregation, so a node with very
