@@ -1,29 +1,18 @@
-"""Per-actuator MLlib classifiers: inputs, fits, scoring, saving and tree structure.
+"""Per-actuator classifiers: inputs, fits, stored models and scores.
 
-Models are keyed by (home_id, actuator). Training rows of all keys are
-prepared in one plan and cached; each (key, classifier) fit is an MLlib job
-on that key's rows, submitted concurrently from a thread pool so the cluster
-runs many small fits at once. Scoring and evaluation run as one plan over
-all keys.
+The history cap bounds an actuator's training rows, so each actuator is one
+small problem. Its rows are gathered into one row, and the fits run inside
+Spark tasks, thousands of actuators side by side. A fitted model is a row of
+plain numbers that any job can read back and score with.
 """
 
 from __future__ import annotations
 
-import math
-import os
-import random
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LinearSVC,
-    LogisticRegression,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.training import calendar_keys, exclude_own_features
@@ -31,229 +20,236 @@ from hearth.operators.training import calendar_keys, exclude_own_features
 KEY = ["home_id", "actuator"]
 
 # Hyper-parameters of the four classifiers.
-TREE_DEPTH, TREE_MIN_LEAF = 7, 3
-FOREST_TREES, FOREST_DEPTH, FOREST_MIN_LEAF = 100, 10, 3
-LOGISTIC_C, LOGISTIC_MAX_ITER = 0.5, 10_000
-SVM_C, SVM_COMPONENTS = 0.5, 100
+TREE_DEPTH, FOREST_DEPTH, FOREST_TREES = 7, 10, 100
+MIN_LEAF, MIN_SPLIT = 3, 5
+LOGISTIC_C, SVM_C, SVM_COMPONENTS = 0.5, 0.5, 100
+
+NODE = "struct<tree:int,node:int,feature:int,threshold:double,impurity:double,rows:long,score:double>"
+MODEL_SCHEMA = (
+    "home_id long, actuator string, classifier_name string, feature_names array<string>, "
+    f"gamma double, intercept double, weights array<double>, sigmoid array<double>, nodes array<{NODE}>"
+)
 
 
 def model_inputs(training: DataFrame, vocab: DataFrame, split: DataFrame, weights: DataFrame) -> DataFrame:
-    """Rows of trainable actuators with split, weight and the actuator's feature vector.
+    """One row per trainable actuator: its ``feature_names`` and its ``samples``.
 
-    The vector holds the home's vocabulary minus the actuator's own entries,
-    in position order (hour and weekday one-hots included).
+    A sample's features follow the home's vocabulary without the actuator's own
+    entries, in position order. Rows held out of training need no weight.
     """
-    allowed = exclude_own_features(vocab, split.select(*KEY).distinct())
-    named = allowed.withColumn(
-        "name",
-        F.when(F.col("category").isNull(), F.col("feature")).otherwise(
-            F.concat(F.col("feature"), F.lit("_"), F.col("category"))
-        ),
-    )
-    names = named.groupBy(*KEY).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "name"))), lambda e: e["name"]).alias(
-            "feature_names"
-        )
+    name = F.concat_ws("_", "feature", "category")
+    names = exclude_own_features(vocab, split.select(*KEY).distinct()).groupBy(*KEY).agg(
+        F.sort_array(F.collect_list(F.struct("position", name.alias("name"))))["name"].alias("feature_names")
     )
     rows = (
         training.join(split.select("state_id", "split"), "state_id")
-        .join(weights.select("state_id", "weight"), "state_id")
+        .join(weights.select("state_id", "weight"), "state_id", "left")
         .join(names, KEY)
-        .withColumn("_fmap", calendar_keys(training))
+        .withColumn("_all", calendar_keys(training))
     )
-    values = F.transform(F.col("feature_names"), lambda n: F.coalesce(F.element_at(F.col("_fmap"), n), F.lit(0.0)))
-    return rows.select(
-        *KEY, "state_id", "ts", F.col("label").cast("double").alias("label"), "split", "weight", "feature_names",
-        values.alias("feature_array"),
-        array_to_vector(values).alias("features"),
+    values = F.transform("feature_names", lambda n: F.coalesce(F.element_at("_all", n), F.lit(0.0)))
+    sample = F.struct("state_id", F.col("label").cast("int").alias("label"), "split", "weight", values.alias("features"))
+    return rows.groupBy(*KEY).agg(
+        F.first("feature_names").alias("feature_names"), F.sort_array(F.collect_list(sample)).alias("samples")
     )
 
 
-# ---------------------------------------------------------------- estimators
-
-def _tree(train: DataFrame, seed: int) -> Pipeline:
-    return Pipeline(stages=[DecisionTreeClassifier(
-        maxDepth=TREE_DEPTH, minInstancesPerNode=TREE_MIN_LEAF, weightCol="weight", seed=seed,
-    )])
-
-
-def _forest(train: DataFrame, seed: int) -> Pipeline:
-    return Pipeline(stages=[RandomForestClassifier(
-        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, minInstancesPerNode=FOREST_MIN_LEAF,
-        featureSubsetStrategy="sqrt", weightCol="weight", seed=seed,
-    )])
-
-
-def _logistic(train: DataFrame, seed: int) -> Pipeline:
-    # sum(w * loss) + |b|^2 / (2C) equals MLlib's mean-loss form with regParam 1 / (C * sum(w))
-    total = train.agg(F.sum("weight")).first()[0] or 1.0
-    return Pipeline(stages=[LogisticRegression(
-        regParam=1.0 / (LOGISTIC_C * total), elasticNetParam=0.0, standardization=False,
-        maxIter=LOGISTIC_MAX_ITER, tol=1e-6, weightCol="weight",
-    )])
-
-
-def _svm(train: DataFrame, seed: int) -> Pipeline:
-    """Gaussian-kernel SVM via random Fourier features, then a fitted sigmoid on the margin."""
-    stats = train.select(F.explode(vector_to_array("features")).alias("v")).agg(
-        F.var_pop("v").alias("var"), F.count(F.lit(1)).alias("n")
-    ).first()
-    d = len(train.select("feature_names").first()[0])
-    var = stats["var"] or 0.0
-    gamma = 1.0 / (d * var) if var > 0 else 1.0
-    rng = random.Random(seed)
-    scale = math.sqrt(2.0 * gamma)
-    cols = []
-    for j in range(SVM_COMPONENTS):
-        w = [rng.gauss(0.0, scale) for _ in range(d)]
-        b = rng.uniform(0.0, 2 * math.pi)
-        dot = " + ".join(f"x[{i}] * {w[i]!r}" for i in range(d)) or "0.0"
-        cols.append(f"sqrt({2.0 / SVM_COMPONENTS!r}) * cos({dot} + {b!r}) AS rff_{j}")
-    rff = SQLTransformer(
-        statement="SELECT *, " + ", ".join(cols) + " FROM (SELECT *, feature_array AS x FROM __THIS__)"
-    )
-    total = train.agg(F.sum("weight")).first()[0] or 1.0
-    return Pipeline(stages=[
-        rff,
-        VectorAssembler(inputCols=[f"rff_{j}" for j in range(SVM_COMPONENTS)], outputCol="rff"),
-        LinearSVC(featuresCol="rff", regParam=1.0 / (SVM_C * total), weightCol="weight",
-                  rawPredictionCol="svm_margin", predictionCol="prediction", maxIter=200),
-        LogisticRegression(featuresCol="svm_margin", regParam=1e-6, rawPredictionCol="platt_raw",
-                           predictionCol="platt_prediction", probabilityCol="probability"),
-    ])
-
-
-ESTIMATORS = {
-    "DecisionTreeClassifier": _tree,
-    "LogisticRegression": _logistic,
-    "RandomForestClassifier": _forest,
-    "SVMClassifier": _svm,
-}
-
-
-def _key_rows(rows: DataFrame, home_id, actuator) -> DataFrame:
-    return rows.where((F.col("home_id") == F.lit(home_id)) & (F.col("actuator") == F.lit(actuator)))
-
-
-def fit_models(
-    rows: DataFrame, classifiers=tuple(ESTIMATORS), seed: int = 42, parallelism: int = 8
-) -> dict[tuple, PipelineModel]:
-    """Fit every (key, classifier) on the key's 'train' rows; failed fits are skipped."""
-    train = rows.where(F.col("split") == "train").drop("ts")
-    keys = [tuple(r) for r in train.select(*KEY).distinct().collect()]
-
-    def fit(task):
-        (home_id, actuator), name = task
-        part = _key_rows(train, home_id, actuator)
-        try:
-            return task, ESTIMATORS[name](part, seed).fit(part)
-        except Exception:  # one-class or degenerate fit: skip this model, keep the rest
-            return task, None
-
-    tasks = [(k, c) for k in keys for c in classifiers]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        done = list(pool.map(fit, tasks))
-    return {(k[0], k[1], c): m for (k, c), m in done if m is not None}
-
-
-def score_rows(models: dict[tuple, PipelineModel], rows: DataFrame) -> DataFrame:
-    """Score rows with each model of their key: probability of 1 and the model's own decision."""
-    parts = []
-    for (home_id, actuator, name), model in models.items():
-        scored = model.transform(_key_rows(rows, home_id, actuator))
-        parts.append(scored.select(
-            *KEY, F.lit(name).alias("classifier_name"), "state_id", F.col("label").cast("tinyint").alias("label"),
-            vector_to_array("probability")[1].alias("score"), F.col("prediction").cast("tinyint").alias("prediction"),
-        ))
-    if not parts:
-        return rows.sparkSession.createDataFrame(
-            [], "home_id long, actuator string, classifier_name string, state_id long, label tinyint, "
-            "score double, prediction tinyint",
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+# ---------------------------------------------------------------- fits on one actuator's rows
+
+def grow_tree(x: np.ndarray, y: np.ndarray, w: np.ndarray, depth: int, tries: int | None, rng) -> list[tuple]:
+    """Weighted Gini tree as (node, feature, threshold, impurity, rows, score); node n has children 2n+1 and 2n+2."""
+    out, todo = [], [(0, np.arange(len(y)))]
+    while todo:
+        node, at = todo.pop()
+        share = float(np.average(y[at], weights=w[at]))
+        feature, threshold = -1, None
+        if len(at) >= MIN_SPLIT and 0 < share < 1 and node + 1 < 1 << depth:
+            columns = np.arange(x.shape[1]) if tries is None else rng.choice(x.shape[1], tries, replace=False)
+            found = _best_split(x[np.ix_(at, columns)], y[at], w[at])
+            if found:
+                feature, threshold = int(columns[found[0]]), found[1]
+                left = x[at, feature] <= threshold
+                todo += [(2 * node + 2, at[~left]), (2 * node + 1, at[left])]
+        out.append((node, feature, threshold, 2 * share * (1 - share), len(at), share))
     return out
 
 
-def save_models(models: dict[tuple, PipelineModel], root: str, champions: dict[tuple, str] | None = None) -> DataFrame:
-    """Save every model under ``root`` and return the manifest rows."""
-    rows = []
-    for (home_id, actuator, name), model in models.items():
-        path = os.path.join(root, f"home_id={home_id}", actuator.replace("/", "_"), name)
-        model.write().overwrite().save(path)
-        champ = champions is not None and champions.get((home_id, actuator)) == name
-        rows.append((home_id, actuator, name, path, bool(champ)))
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame(
-        rows, "home_id long, actuator string, classifier_name string, path string, is_champion boolean"
+def _best_split(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[int, float] | None:
+    order = np.argsort(x, axis=0, kind="stable")
+    values = np.take_along_axis(x, order, axis=0)
+    total, positive = np.cumsum(w[order], axis=0), np.cumsum((w * y)[order], axis=0)
+    left, left_positive = total[:-1], positive[:-1]
+    right, right_positive = total[-1] - left, positive[-1] - left_positive
+    gini = left_positive * (1 - left_positive / left) + right_positive * (1 - right_positive / right)
+    size = np.arange(1, len(y))[:, None]
+    gini[(values[1:] == values[:-1]) | (size < MIN_LEAF) | (len(y) - size < MIN_LEAF)] = np.inf
+    row, column = np.unravel_index(np.argmin(gini), gini.shape)
+    if not gini[row, column] < positive[-1, 0] * (1 - positive[-1, 0] / total[-1, 0]) - 1e-12:
+        return None
+    return int(column), float((values[row, column] + values[row + 1, column]) / 2)
+
+
+def tree_scores(nodes: list[dict], x: np.ndarray) -> np.ndarray:
+    """Mean over the trees of the share of label 1 in the leaf that each row falls into."""
+    trees: dict[int, dict[int, dict]] = {}
+    for n in nodes:
+        trees.setdefault(n["tree"], {})[n["node"]] = n
+    total = np.zeros(len(x))
+    for tree in trees.values():
+        todo = [(0, np.arange(len(x)))]
+        while todo:
+            node, at = todo.pop()
+            here = tree[node]
+            if here["feature"] < 0:
+                total[at] += here["score"]
+            else:
+                left = x[at, here["feature"]] <= here["threshold"]
+                todo += [(2 * node + 1, at[left]), (2 * node + 2, at[~left])]
+    return total / len(trees)
+
+
+def sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float) -> np.ndarray:
+    """Intercept and weights that minimise the weighted log loss plus the squared weights over 2c (Newton's method)."""
+    x = np.column_stack([np.ones(len(x)), x])
+    penalty = np.append(1e-8, np.full(x.shape[1] - 1, 1 / c))
+    b = np.zeros(x.shape[1])
+
+    def loss(v):
+        return (w * np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ v))).sum() + (penalty * v * v).sum() / 2
+
+    for _ in range(100):
+        p = sigmoid(x @ b)
+        slope = x.T @ (w * (p - y)) + penalty * b
+        step = np.linalg.solve((x.T * (w * p * (1 - p))) @ x + np.diag(penalty), slope)
+        size = 1.0
+        while loss(b - size * step) > loss(b) and size > 1e-6:
+            size /= 2
+        b -= size * step
+        if np.abs(size * step).max() < 1e-8:
+            break
+    return b
+
+
+def fourier_features(x: np.ndarray, gamma: float) -> np.ndarray:
+    """Random features whose products approximate a Gaussian kernel; the same for equal widths and sizes."""
+    rng = np.random.default_rng(x.shape[1])
+    turn = rng.normal(scale=np.sqrt(2 * gamma), size=(x.shape[1], SVM_COMPONENTS))
+    return np.sqrt(2 / SVM_COMPONENTS) * np.cos(x @ turn + rng.uniform(0, 2 * np.pi, SVM_COMPONENTS))
+
+
+def fit_margin(z: np.ndarray, y: np.ndarray, w: np.ndarray, c: float) -> np.ndarray:
+    """Intercept and weights of a soft-margin classifier with squared hinge loss."""
+    z, sign = np.column_stack([np.ones(len(z)), z]), np.where(y > 0, 1.0, -1.0)
+    b, inside = np.zeros(z.shape[1]), np.ones(len(z), bool)
+    ridge = np.diag(np.append(1e-8, np.ones(z.shape[1] - 1)))
+    for _ in range(50):
+        part = z[inside]
+        b = np.linalg.solve(ridge + 2 * c * (part.T * w[inside]) @ part, 2 * c * part.T @ (w * sign)[inside])
+        now = sign * (z @ b) < 1
+        if (now == inside).all() or not now.any():
+            break
+        inside = now
+    return b
+
+
+def _fit(name: str, x: np.ndarray, y: np.ndarray, w: np.ndarray, seed: int) -> dict:
+    if name in ("DecisionTreeClassifier", "RandomForestClassifier"):
+        rng, forest = np.random.default_rng(seed), name == "RandomForestClassifier"
+        nodes = []
+        for tree in range(FOREST_TREES if forest else 1):
+            at = np.sort(rng.integers(0, len(y), len(y))) if forest else np.arange(len(y))
+            depth, tries = (FOREST_DEPTH, max(1, int(np.sqrt(x.shape[1])))) if forest else (TREE_DEPTH, None)
+            nodes += [(tree, *node) for node in grow_tree(x[at], y[at], w[at], depth, tries, rng)]
+        fields = ("tree", "node", "feature", "threshold", "impurity", "rows", "score")
+        return {"nodes": [dict(zip(fields, n, strict=True)) for n in nodes]}
+    if name == "LogisticRegression":
+        b = fit_logistic(x, y, w, LOGISTIC_C)
+        return {"intercept": b[0], "weights": b[1:].tolist()}
+    gamma = 1 / (x.shape[1] * (x.var() or 1.0))
+    z = fourier_features(x, gamma)
+    b = fit_margin(z, y, w, SVM_C)
+    curve = fit_logistic((b[0] + z @ b[1:])[:, None], y, w, 100.0)
+    return {"gamma": gamma, "intercept": b[0], "weights": b[1:].tolist(), "sigmoid": curve.tolist()}
+
+
+def _score(model, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of label 1 and the model's own decision."""
+    if model.classifier_name == "SVMClassifier":
+        margin = model.intercept + fourier_features(x, model.gamma) @ model.weights
+        return sigmoid(model.sigmoid[0] + model.sigmoid[1] * margin), margin > 0
+    if model.classifier_name == "LogisticRegression":
+        score = sigmoid(model.intercept + x @ model.weights)
+    else:
+        score = tree_scores(model.nodes, x)
+    return score, score > 0.5
+
+
+CLASSIFIERS = ("DecisionTreeClassifier", "LogisticRegression", "RandomForestClassifier", "SVMClassifier")
+
+
+def fit_models(inputs: DataFrame, classifiers: tuple[str, ...] = CLASSIFIERS, seed: int = 42) -> DataFrame:
+    """One model row per actuator and classifier, learned from its 'train' samples.
+
+    An actuator whose training samples hold one label only has no model; any
+    other failure fails the job.
+    """
+    names = [f.split()[0] for f in MODEL_SCHEMA.split(", ")]
+
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for one in frame.itertuples():
+                train = [s for s in one.samples if s["split"] == "train"]
+                y = np.array([s["label"] for s in train], float)
+                if len(set(y)) == 2:
+                    x, w = np.array([s["features"] for s in train], float), np.array([s["weight"] for s in train], float)
+                    about = dict.fromkeys(names) | {"home_id": one.home_id, "actuator": one.actuator, "feature_names": one.feature_names}
+                    rows += [about | {"classifier_name": c} | _fit(c, x, y, w, seed) for c in classifiers]
+            yield pd.DataFrame(rows, columns=names)
+
+    return inputs.repartition(*KEY).mapInPandas(fit, MODEL_SCHEMA)
+
+
+def score_rows(models: DataFrame, inputs: DataFrame, only_test: bool = True) -> DataFrame:
+    """Score the samples of each actuator with each of its models."""
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for one in frame.itertuples():
+                rows = [s for s in one.samples if s["split"] == "test" or not only_test]
+                if rows:
+                    scores, decisions = _score(one, np.array([s["features"] for s in rows], float))
+                    yield pd.DataFrame({
+                        "home_id": one.home_id, "actuator": one.actuator, "classifier_name": one.classifier_name,
+                        "state_id": [s["state_id"] for s in rows], "label": [s["label"] for s in rows],
+                        "score": scores, "prediction": decisions.astype(int),
+                    })
+
+    schema = (
+        "home_id long, actuator string, classifier_name string, state_id long, label tinyint, score double, "
+        "prediction tinyint"
     )
+    return models.join(inputs.select(*KEY, "samples"), KEY).mapInPandas(score, schema)
 
 
-def load_models(manifest: DataFrame) -> dict[tuple, PipelineModel]:
-    return {
-        (r.home_id, r.actuator, r.classifier_name): PipelineModel.load(r.path)
-        for r in manifest.select("home_id", "actuator", "classifier_name", "path").collect()
-    }
-
-
-def tree_nodes(spark: SparkSession, manifest: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every node of each saved decision tree, with split names from the actuator's features."""
-    trees = manifest.where(F.col("classifier_name") == "DecisionTreeClassifier").collect()
-    names = rows.select(*KEY, "feature_names").dropDuplicates(KEY)
-    parts = []
-    for r in trees:
-        stages = os.path.join(r.path, "stages")
-        stage_dir = [d for d in _list_dirs(spark, stages)][0]
-        data = spark.read.parquet(os.path.join(stage_dir, "data")).select(
-            F.lit(r.home_id).cast("long").alias("home_id"), F.lit(r.actuator).alias("actuator"), "*"
-        )
-        parts.append(data)
-    if not parts:
-        return spark.createDataFrame(
-            [], "home_id long, actuator string, node_id int, parent_id int, depth int, is_leaf boolean, "
-            "feature string, threshold double, impurity double, rows bigint, score double",
-        )
-    nodes = parts[0]
-    for p in parts[1:]:
-        nodes = nodes.unionByName(p)
-    kids = nodes.select(*KEY, F.col("id").alias("parent_id"), F.explode(F.array("leftChild", "rightChild")).alias("id"))
-    kids = kids.where(F.col("id") >= 0)
-    with_parent = nodes.join(kids, [*KEY, "id"], "left").join(names, KEY, "left")
-    depth = _node_depth(with_parent)
-    is_leaf = F.col("leftChild") < 0
-    stats = F.col("impurityStats")
-    total = F.aggregate(stats, F.lit(0.0), lambda a, x: a + x)
-    return depth.select(
+def tree_nodes(models: DataFrame) -> DataFrame:
+    """Every node of each decision tree, its split named by the actuator's features."""
+    trees = models.where(F.col("classifier_name") == "DecisionTreeClassifier")
+    nodes = trees.select(*KEY, "feature_names", F.explode("nodes").alias("n"))
+    leaf = F.col("n.feature") < 0
+    return nodes.select(
         *KEY,
-        F.col("id").cast("int").alias("node_id"),
-        F.col("parent_id").cast("int").alias("parent_id"),
-        F.col("depth").cast("int").alias("depth"),
-        is_leaf.alias("is_leaf"),
-        F.when(~is_leaf, F.element_at("feature_names", F.col("split.featureIndex") + 1)).alias("feature"),
-        F.when(~is_leaf, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
-        F.col("impurity").alias("impurity"),
-        F.col("rawCount").cast("long").alias("rows"),
-        F.when(total > 0, stats[1] / total).alias("score"),
+        F.col("n.node").alias("node_id"),
+        F.when(F.col("n.node") > 0, F.floor((F.col("n.node") - 1) / 2)).cast("int").alias("parent_id"),
+        F.floor(F.log2(F.col("n.node") + 1)).cast("int").alias("depth"),
+        leaf.alias("is_leaf"),
+        F.when(~leaf, F.get("feature_names", F.col("n.feature"))).alias("feature"),
+        F.col("n.threshold").alias("threshold"),
+        F.col("n.impurity").alias("impurity"),
+        F.col("n.rows").alias("rows"),
+        F.col("n.score").alias("score"),
     )
-
-
-def _node_depth(nodes: DataFrame) -> DataFrame:
-    """Depth of each node: count of ancestors, by repeated parent lookups (trees are shallow)."""
-    parents = nodes.select(*KEY, F.col("id").alias("_pid"), F.col("parent_id").alias("_gp"))
-    cur = nodes.withColumn("depth", F.lit(0)).withColumn("_up", F.col("parent_id"))
-    for _ in range(TREE_DEPTH + 1):
-        cur = cur.join(parents, (cur.home_id == parents.home_id) & (cur.actuator == parents.actuator)
-                       & (cur._up == parents._pid), "left").select(
-            cur["*"], parents["_gp"]
-        )
-        cur = cur.withColumn("depth", F.col("depth") + F.when(F.col("_up").isNotNull(), 1).otherwise(0))
-        cur = cur.withColumn("_up", F.col("_gp")).drop("_gp")
-    return cur.drop("_up")
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(str(s.getPath()) for s in fs.listStatus(p) if s.isDirectory())

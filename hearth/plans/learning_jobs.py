@@ -22,112 +22,106 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 
 
 def prepare(training: DataFrame, vocab: DataFrame, catalog: DataFrame, seed: int = 42) -> DataFrame:
-    """Cached model inputs of trainable actuators (split, weights, feature vectors)."""
-    # cut lineage into the shared checkpoint folder: every fit re-plans its input
-    training = training.checkpoint()
-    trainable = TR.trainable_actuators(catalog, training)
-    split = TR.random_split(training, trainable, test=0.3, seed=seed)
-    weights = TR.recency_weight(training)
+    """Model inputs of trainable actuators; the recency ramp runs over the rows trained on."""
+    split = TR.random_split(training, TR.trainable_actuators(catalog, training), test=0.3, seed=seed)
+    train = split.where(F.col("split") == "train").select("state_id")
+    weights = TR.recency_weight(training.join(train, "state_id", "left_semi"))
     return L.model_inputs(training, vocab, split, weights).checkpoint()
 
 
-def _from_recorder(t: Tables):
+def store_features(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Extract the recorder history once, store it with the features made of it, and read those back."""
+    t = Tables(spark, data_dir)
     catalog = device_catalog(t.home_options)
-    history = load_history(t.states, t.states_meta, catalog)
-    cells = TR.training_cells(TR.prepared_history(history, catalog))
-    return catalog, history, TR.assemble_training_rows(cells), TR.fit_vocabulary(cells)
+    ST.write_history(load_history(t.states, t.states_meta, catalog), os.path.join(out, "history"))
+    history = ST.read_history(spark, os.path.join(out, "history"))
+    cells = TR.training_cells(TR.prepared_history(history, catalog)).checkpoint()
+    ST.write_features(TR.assemble_training_rows(cells), TR.fit_vocabulary(cells), os.path.join(out, "features"))
+    return catalog, *ST.read_features(spark, os.path.join(out, "features"))
+
+
+def _fit_one(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
+    out = _run_dir(spark, name)
+    catalog, training, vocab = store_features(spark, data_dir, out)
+    inputs = prepare(training, vocab, catalog)
+    return ST.store_models(L.fit_models(inputs, (name,)), out), inputs
 
 
-def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    catalog, _, training, vocab = _from_recorder(Tables(spark, data_dir))
-    rows = prepare(training, vocab, catalog)
-    models = L.fit_models(rows, classifiers=(name,))
-    L.save_models(models, os.path.join(_run_dir(spark, name), "models"))
-    scored = L.score_rows(models, rows.where(F.col("split") == "test"))
+def _hold_out_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    scored = L.score_rows(*_fit_one(spark, data_dir, name))
     return scored.select("home_id", "actuator", "state_id", "label", "score", "prediction")
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_one(spark, data_dir, "DecisionTreeClassifier")
+    """Hold-out scores of one weighted decision tree per actuator."""
+    return _hold_out_scores(spark, data_dir, "DecisionTreeClassifier")
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_one(spark, data_dir, "LogisticRegression")
+    """Hold-out scores of one weighted logistic regression per actuator."""
+    return _hold_out_scores(spark, data_dir, "LogisticRegression")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_one(spark, data_dir, "RandomForestClassifier")
+    """Hold-out scores of one weighted random forest per actuator."""
+    return _hold_out_scores(spark, data_dir, "RandomForestClassifier")
 
 
 def fit_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_one(spark, data_dir, "SVMClassifier")
+    """Hold-out scores of one weighted kernel classifier per actuator."""
+    return _hold_out_scores(spark, data_dir, "SVMClassifier")
+
+
+def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of every actuator's decision tree."""
+    return L.tree_nodes(_fit_one(spark, data_dir, "DecisionTreeClassifier")[0])
 
 
-def train_and_publish(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fit all classifiers, evaluate on the hold-out, save models, metrics and leaderboard."""
-    models = L.fit_models(rows)
-    scored = L.score_rows(models, rows.where(F.col("split") == "test")).persist()
-    evaluated = E.evaluate_scores(scored.drop("prediction")).persist()
+def train_and_publish(inputs: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit all classifiers, evaluate them on the hold-out, and store models, metrics and leaderboard.
+
+    Returns the metrics, the leaderboard and the stored models with ``is_champion``.
+    """
+    fitted = L.fit_models(inputs).checkpoint()
+    evaluated = E.evaluate_scores(L.score_rows(fitted, inputs).drop("prediction")).checkpoint()
     metrics = E.metrics_table(evaluated)
     board = E.leaderboard(metrics, flags=evaluated)
-    champions = {(r.home_id, r.actuator): r.classifier_name
-                 for r in evaluated.where(F.col("is_champion")).select(*E.MODEL).collect()}
-    manifest = L.save_models(models, os.path.join(out, "models"), champions)
-    ST.write_manifest(manifest, out)
+    champions = evaluated.where(F.col("is_champion")).select(*E.MODEL, F.lit(True).alias("is_champion"))
+    models = fitted.join(champions, E.MODEL, "left").fillna(False, ["is_champion"])
     ST.write_metrics(metrics, board, out)
-    return metrics, board, manifest
+    return metrics, board, ST.store_models(models, out)
 
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog, _, training, vocab = _from_recorder(Tables(spark, data_dir))
-    metrics, _, _ = train_and_publish(prepare(training, vocab, catalog), _run_dir(spark, "train_models"))
-    return metrics
+    """Metrics of four classifiers per trainable actuator, which are stored with their champions."""
+    out = _run_dir(spark, "train_models")
+    catalog, training, vocab = store_features(spark, data_dir, out)
+    return train_and_publish(prepare(training, vocab, catalog), out)[0]
 
 
 def train_from_recorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorder tables to history store, feature store, models and the published leaderboard."""
     out = _run_dir(spark, "train_from_recorder")
-    catalog, history, training, vocab = _from_recorder(Tables(spark, data_dir))
-    ST.write_history(history, os.path.join(out, "history"))
-    ST.write_features(training, vocab, os.path.join(out, "features"))
-    training, vocab = ST.read_features(spark, os.path.join(out, "features"))
-    _, board, _ = train_and_publish(prepare(training, vocab, catalog), out)
-    return board.select(
+    catalog, training, vocab = store_features(spark, data_dir, out)
+    return train_and_publish(prepare(training, vocab, catalog), out)[1].select(
         "home_id", "actuator", "classifier_name", "precision", "recall", "best_optimizer", "model_enabled", "champion"
     )
 
 
 def retrain_from_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit from the stored training table of homes with autotrain on; new manifest per run."""
-    t = Tables(spark, data_dir)
+    """Refit from the stored training table, for homes with autotrain on; each run has its own models."""
     out = _run_dir(spark, "retrain_from_feature_store")
-    catalog, _, training, vocab = _from_recorder(t)
-    store = os.path.join(out, "features")
-    ST.write_features(training, vocab, store)
-    training, vocab = ST.read_features(spark, store)
-    auto = t.home_options.where(F.col("autotrain")).select("home_id")
-    training = training.join(auto, "home_id", "left_semi")
-    metrics, _, _ = train_and_publish(prepare(training, vocab, catalog), os.path.join(out, "run"))
-    return metrics
+    catalog, training, vocab = store_features(spark, data_dir, out)
+    auto = Tables(spark, data_dir).home_options.where(F.col("autotrain")).select("home_id")
+    return train_and_publish(prepare(training.join(auto, "home_id", "left_semi"), vocab, catalog), f"{out}/run")[0]
 
 
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the saved models and score every training row of their actuators."""
-    catalog, _, training, vocab = _from_recorder(Tables(spark, data_dir))
-    rows = prepare(training, vocab, catalog)
+    """Every training row of an actuator, scored by each of its stored models."""
     out = _run_dir(spark, "score_models")
-    _, _, manifest = train_and_publish(rows, out)
-    models = L.load_models(manifest)
-    scored = L.score_rows(models, rows)
-    champs = manifest.select(*E.MODEL, "is_champion")
-    return scored.join(champs, E.MODEL).select(
+    catalog, training, vocab = store_features(spark, data_dir, out)
+    inputs = prepare(training, vocab, catalog)
+    models = train_and_publish(inputs, out)[2]
+    return L.score_rows(models, inputs, only_test=False).join(models.select(*E.MODEL, "is_champion"), E.MODEL).select(
         "home_id", "actuator", "classifier_name", "state_id", "score", "prediction", "is_champion"
     )
-
-
-def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog, _, training, vocab = _from_recorder(Tables(spark, data_dir))
-    rows = prepare(training, vocab, catalog)
-    models = L.fit_models(rows, classifiers=("DecisionTreeClassifier",))
-    manifest = L.save_models(models, os.path.join(_run_dir(spark, "tree_nodes"), "models"))
-    return L.tree_nodes(spark, manifest, rows)

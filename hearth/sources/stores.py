@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,17 @@ METRICS_SCHEMA = (
 RULES_SCHEMA = "home_id long, entity_id string, context string, state tinyint, learned_at timestamp, source string"
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet; other failures are raised."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+
+
 def write_history(history: DataFrame, path: str) -> None:
     """Replace the history store, partitioned by UTC event date."""
     (history.withColumn("event_date", F.to_date(F.col("ts")))
@@ -59,16 +71,16 @@ def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(os.path.join(path, "leaderboard"))
 
 
-def write_manifest(manifest: DataFrame, path: str) -> None:
-    manifest.write.mode("overwrite").parquet(os.path.join(path, "manifest"))
+def store_models(models: DataFrame, path: str) -> DataFrame:
+    """Write one run's models, one row each, and return them as read back."""
+    target = os.path.join(path, "models")
+    models.write.parquet(target)
+    return models.sparkSession.read.schema(models.schema).parquet(target)
 
 
 def append_rules(store_path: str, spark: SparkSession, new_rules: DataFrame) -> None:
     """Append only rules the store does not hold yet (keyed by home, actuator, context, state)."""
     key = ["home_id", "entity_id", "context", "state"]
-    try:
-        held = spark.read.schema(RULES_SCHEMA).parquet(store_path).select(*key)
-        delta = new_rules.join(held, key, "left_anti")
-    except Exception:  # empty store
-        delta = new_rules
+    held = read_if_written(spark, store_path, RULES_SCHEMA).select(*key)
+    delta = new_rules.join(held, key, "left_anti").checkpoint()
     delta.write.mode("append").parquet(store_path)
