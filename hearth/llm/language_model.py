@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from hearth.llm.ragged import byte_slices, split_words, sums
@@ -81,7 +81,15 @@ def learn_vocabulary(train: DataFrame) -> Vocabulary:
     """Number the most frequent words; the totals cover all words and one end per text."""
     counted = count_words(train).checkpoint()
     total = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counted.orderBy(F.desc("count"), "hash").limit(VOCABULARY - FIRST).toPandas()
+    # The driver gets only words above the count that leaves at most a vocabulary of them.
+    often = counted.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
+    least, words = total[0] + 1, 0
+    for row in often.limit(VOCABULARY).collect():
+        words += row.words
+        if words > VOCABULARY - FIRST:
+            break
+        least = row["count"]
+    top = counted.where(F.col("count") >= least).toPandas()
     texts = train.count()
     hashes = top["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
@@ -281,27 +289,46 @@ def score_texts(docs: DataFrame) -> DataFrame:
         row = np.union1d(text, rare_text)
         size, at = len(row), np.searchsorted(row, rare_text)
         score = np.bincount(np.searchsorted(row, text), log, size) + np.bincount(at, rare_log, size)
-        known = np.bincount(at, known, size).astype(np.int64)
-        unknown = [pa.nulls(size, t) for t in (id_type, pa.bool_(), pa.int64())]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (row, score, np.bincount(at, base, size), known)), *unknown], names)
-        slices = rows.column("slice").to_numpy()
-        for i in np.flatnonzero(rows.column("doc_id").is_valid().to_numpy()):
-            head = {c: rows.column(c)[int(i)].values for c in PAIR_LISTS[4:]}
-            size = len(head["doc_id"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slices[i] + np.arange(size)), pa.array(np.zeros(size)), head["base"], head["n_known"], head["doc_id"], head["held_out"], head["n_tokens"]],
-                names,
-            )
-
-    names = ["row", "score", "base", "n_known", "doc_id", "held_out", "n_tokens"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
-    parts = _pairs(docs, vocabulary, buckets, training_only=False).mapInArrow(
-        score, f"row long, score double, base double, n_known long, doc_id {kind}, held_out boolean, n_tokens long"
-    )
-    whole = parts.groupBy("row").agg(
-        *[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")],
-        *[F.sum(c).alias(c) for c in ("n_known", "base", "score")],
+        sums_of = [row, score, np.bincount(at, base, size), np.bincount(at, known, size).astype(np.int64)]
+        slices = np.unique(rows.column("slice").to_numpy())
+        cuts = np.append(np.searchsorted(row, slices), size).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in sums_of]
+        empty = [pa.nulls(len(slices), f.type) for f in list(schema)[5:]]
+        yield pa.RecordBatch.from_arrays([pa.array(slices), *lists, *empty], schema=schema)
+        heads = rows.filter(rows.column("doc_id").is_valid())
+        for head in heads.to_batches():
+            texts = [n + np.arange(len(ids)) for n, ids in zip(head["slice"].to_pylist(), head["doc_id"], strict=True)]
+            known = [np.zeros(len(t)) for t in texts]
+            about = [head[c] for c in ("base", "n_known", "doc_id", "held_out", "n_tokens")]
+            columns = [head["slice"], pa.array(texts, schema.field("text").type), pa.array(known, schema.field("score").type)]
+            yield pa.RecordBatch.from_arrays([*columns, *about], schema=schema)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = [b for b in batches if len(b)]
+        if not gathered:
+            return
+        rows = pa.Table.from_batches(gathered)
+        heads = rows.filter(rows.column("doc_id").is_valid())
+        order = np.argsort(_flat(heads, "text"))
+        at = np.searchsorted(_flat(heads, "text")[order], _flat(rows, "text"))
+        about = [heads.column(c).combine_chunks().flatten().take(pa.array(order)) for c in ("doc_id", "held_out", "n_tokens")]
+        added = [np.bincount(at, _flat(rows, c), len(order)) for c in ("n_known", "base", "score")]
+        yield pa.RecordBatch.from_arrays(
+            [*about, pa.array(added[0].astype(np.int64)), *map(pa.array, added[1:])],
+            ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"],
+        )
+
+    kind = docs.schema["doc_id"].dataType
+    columns = StructType().add("slice", LongType())
+    names = ("text", "score", "base", "n_known", "doc_id", "held_out", "n_tokens")
+    elements = (LongType(), DoubleType(), DoubleType(), LongType(), kind, BooleanType(), LongType())
+    for name, element in zip(names, elements, strict=True):
+        columns = columns.add(name, ArrayType(element))
+    schema = to_arrow_schema(columns)
+    parts = _pairs(docs, vocabulary, buckets, training_only=False).mapInArrow(score, columns)
+    whole = parts.repartition(buckets, "slice").mapInArrow(
+        add_up,
+        f"doc_id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, base double, score double",
     )
     return whole.select(
         "doc_id",

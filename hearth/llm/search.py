@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.llm.sampling import bounded_sample
 from hearth.llm.vectors import matrix, unit, usable
 
 SAMPLE = 20_000
@@ -88,7 +89,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
     of the original vectors in double precision; ties go to the smaller id.
     Vectors that are null, zero, not finite or of another length than most, and
     rows without an id, take no part. The axes and the radius are learned from
-    at most ``SAMPLE`` vectors; every vector is indexed. A query that finds too
+    about ``SAMPLE`` vectors; every vector is indexed. A query that finds too
     few codes in a block of rows is compared with the whole block.
     """
     rows = vectors.select("vec_id", "embedding").where(usable("embedding") & F.col("vec_id").isNotNull())
@@ -99,7 +100,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
     if usual is None:
         return vectors.sparkSession.createDataFrame([], f"query_id {kinds['vec_id']}, rank int, vec_id {kinds['vec_id']}, score double")
     rows, asked = (t.where(F.size("embedding") == usual.n) for t in (rows, asked))
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()
+    sample = bounded_sample(rows, "vec_id", SAMPLE).select("embedding").toArrow()
     coder = fit_coder(unit(matrix(sample.column(0).combine_chunks())), neighbours, recall)
 
     blocks = max(1, -(-usual["count"] // BLOCK_ROWS))

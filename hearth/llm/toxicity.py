@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.ragged import PLAIN_WORDS, byte_slices, split_words, translate
+from hearth.llm.sampling import bounded_sample
 
 BITS = 20
 SIZE = 1 << BITS
@@ -69,19 +70,14 @@ def learn(
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> pd.DataFrame:
-    """Learn from at most ``sample`` labelled documents, chosen by a hash of their id.
+    """Learn from about ``sample`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows without either are left out,
     and of repeated ids the higher label counts. Returns the weights that are
     not zero as ``feature`` and ``weight``.
     """
-    chosen = (
-        labels.groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .dropna()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample)
-    )
+    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
+    chosen = bounded_sample(known, "doc_id", sample)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.components import connected_components
+from hearth.llm.sampling import bounded_sample
 
 SAMPLE = 20_000
 CELL_VECTORS = 1_000
@@ -119,7 +120,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .checkpoint()
     )
-    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toArrow()
+    sample = bounded_sample(distinct, "id", SAMPLE).select("embedding").toArrow()
     if not len(sample):
         return _alone(rows)
     cells = min(MOST_CELLS, max(1, distinct.count() // CELL_VECTORS))
