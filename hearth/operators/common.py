@@ -2,24 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
-
-    The check costs one count of a dimension table. Past the bound the frame is
-    returned as is and the join shuffles (adaptive execution may still
-    broadcast it from runtime statistics).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Order of the four classifiers: champion selection visits them in this order
 # and leaderboard ties go to the earlier one.
 CLASSIFIER_ORDER = (

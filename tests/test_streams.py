@@ -2,12 +2,16 @@
 
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearth.operators import feed as FD
 from hearth.operators.history import device_catalog
 from hearth.plans import stream_jobs as SJ
+from hearth.sources.stores import read_if_written
 from hearth.sources.tables import Tables
+from hearth.streaming import jobs
 from tests.compare import spark_rows
 
 
@@ -38,3 +42,43 @@ def test_ingest_drops_replays_and_unlisted(spark, data_root):
     listed = device_catalog(t.home_options).select("home_id", "entity_id")
     assert out.join(listed, ["home_id", "entity_id"], "left_anti").count() == 0
     assert out.where(F.col("event_id").isNull()).count() == 0
+
+
+def _arrive(table, folder, part, parts, order):
+    """Write the next file of a table that arrives in ``parts`` files, in order of arrival."""
+    share = F.ntile(parts).over(Window.orderBy(order))
+    table.withColumn("_part", share).where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_blocks_do_not_depend_on_how_the_streams_arrive(spark, data_root, tmp_path):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    catalog = device_catalog(t.home_options)
+    feed, log, out = (str(tmp_path / name) for name in ("feed", "log", "out"))
+    _arrive(t.command_log, log, 1, 1, "issued_ts")  # the commands run far ahead of the feed
+    for part in (1, 2, 3):
+        _arrive(t.state_feed, feed, part, 3, "received_ts")
+        streamed = jobs.stream_blocks(spark, feed, log, catalog, out_dir=out)
+    _, blocks = FD.guard_blocks(FD.feed_events(t.state_feed), t.command_log, catalog)
+    cols = ["command_id", "home_id", "entity_id", "issued_ts", "deadline", "blocked"]
+    assert spark_rows(streamed, cols) == spark_rows(FD.apply_blocks(t.command_log, blocks), cols)
+    stored = spark.read.parquet(out + "/result")
+    assert 0 < stored.count() == stored.select("command_id").distinct().count()
+
+
+def test_a_late_file_loses_no_event(spark, data_root, tmp_path):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for part in (2, 1, 2):  # the older half comes last, and the newer one once more
+        _arrive(t.state_feed, feed, part, 2, "received_ts")
+        kept = jobs.ingest_state_feed(spark, feed, device_catalog(t.home_options), out_dir=out)
+    whole = SJ.ingest_state_feed(spark, os.path.join(data_root, "sf0.001"))
+    assert spark_rows(kept, kept.columns) == spark_rows(whole, kept.columns)
+
+
+def test_a_failed_read_is_an_error(spark, tmp_path):
+    assert read_if_written(spark, str(tmp_path / "nothing"), "a long").count() == 0
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "part.parquet").write_text("deliberately not a Parquet file, made up for this test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_written(spark, str(broken), "a long").count()
