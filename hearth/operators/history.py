@@ -58,6 +58,14 @@ def listed_devices(catalog: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- joins
 
+def name_entities(states: DataFrame, states_meta: DataFrame) -> DataFrame:
+    """All state rows unchanged, with ``entity_id`` where the recorder knows the name, else NULL."""
+    names = states_meta.select("metadata_id", "entity_id").dropDuplicates(["metadata_id"])
+    return states.join(names, "metadata_id", "left").select(
+        "state_id", "home_id", "metadata_id", "entity_id", "state", "last_updated_ts", "old_state_id"
+    )
+
+
 def resolve_entities(states: DataFrame, states_meta: DataFrame) -> DataFrame:
     """Attach entity ids to state rows by metadata id (inner join)."""
     meta = states_meta.select("metadata_id", "entity_id")
@@ -165,11 +173,6 @@ def prune_catalog(catalog: DataFrame, reconciled: DataFrame) -> DataFrame:
     return catalog.join(keep, ["home_id", "entity_id", "role"], "left_semi")
 
 
-def failed_homes(reconciled: DataFrame) -> DataFrame:
-    """Homes whose training must fail: no actuator or no sensor with history."""
-    return reconciled.where(~F.col("home_ok")).select("home_id").distinct()
-
-
 # ---------------------------------------------------------------- windows
 
 def _time_order(desc: bool = False):
@@ -330,10 +333,3 @@ def validate_features(rows: DataFrame, state_col: str = "state_norm") -> DataFra
     )
     ok = (F.col("null_states") == 0) & (F.col("empty_ids") == 0) & (F.col("bad_numeric") == 0)
     return out.withColumn("ok", ok)
-
-
-def assert_valid(report: DataFrame) -> None:
-    """Strict mode: fail naming the first home whose checks are not all zero."""
-    bad = report.where(~F.col("ok")).orderBy("home_id").select("home_id").first()
-    if bad is not None:
-        raise ValueError(f"training inputs of home {bad['home_id']} failed validation")

@@ -216,6 +216,31 @@ def fit_models(inputs: DataFrame, classifiers: tuple[str, ...] = CLASSIFIERS, se
 
 def score_rows(models: DataFrame, inputs: DataFrame, only_test: bool = True) -> DataFrame:
     """Score the samples of each actuator with each of its models."""
+    return score_samples(models.join(inputs.select(*KEY, "samples"), KEY), only_test)
+
+
+def predict(models: DataFrame, live: DataFrame) -> DataFrame:
+    """Predict every actuator that has a model in ``models`` at each event of ``live`` features.
+
+    Events travel as one row per home and hour, so that a model is sent once for many events.
+    """
+    hours = live.groupBy("home_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.collect_list(F.struct("event_id", "features")).alias("events")
+    )
+
+    def sample(event):
+        values = F.transform("feature_names", lambda n: F.coalesce(F.element_at(event["features"], n), F.lit(0.0)))
+        none = F.lit(0).alias("label"), F.lit("test").alias("split")
+        return F.struct(event["event_id"].alias("state_id"), *none, values.alias("features"))
+
+    joined = models.join(hours, "home_id").withColumn("samples", F.transform("events", sample)).drop("events", "hour")
+    return score_samples(joined).select(
+        F.col("state_id").alias("event_id"), *KEY, "classifier_name", "score", "prediction"
+    )
+
+
+def score_samples(rows: DataFrame, only_test: bool = True) -> DataFrame:
+    """Score the ``samples`` of each row with the model that the row holds."""
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -233,7 +258,7 @@ def score_rows(models: DataFrame, inputs: DataFrame, only_test: bool = True) ->
         "home_id long, actuator string, classifier_name string, state_id long, label tinyint, score double, "
         "prediction tinyint"
     )
-    return models.join(inputs.select(*KEY, "samples"), KEY).mapInPandas(score, schema)
+    return rows.mapInPandas(score, schema)
 
 
 def tree_nodes(models: DataFrame) -> DataFrame:

@@ -38,24 +38,29 @@ def change_weight(actuator_rows: DataFrame, state_col: str = "state_norm") -> Da
     return actuator_rows.withColumn("change_weight", weight.cast("tinyint"))
 
 
-def training_cells(prepared: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Long form of the training table: one row per (actuator event, home entity).
-
-    Columns: home_id, state_id, actuator, ts, label, change_weight, hour,
-    weekday, entity_id, is_numeric, state (as-of, backfilled), key, value.
-    """
-    values = prepared.select("home_id", "entity_id", "state_id", F.col("state_norm").alias("state"), "is_numeric")
+def actuator_events(prepared: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The timed events of actuators, with label, change weight and calendar fields."""
     acts = change_weight(prepared.where(F.col("is_actuator")))
-    probes = acts.where(F.col("ts").isNotNull()).select(
+    return acts.where(F.col("ts").isNotNull()).select(
         "home_id",
         "state_id",
-        F.col("entity_id").alias("probe_entity"),
+        F.col("entity_id").alias("actuator"),
         "ts",
         binary_label(F.col("state_norm")).alias("label"),
         "change_weight",
         hour_of(F.col("ts"), tz).alias("hour"),
         weekday_of(F.col("ts"), tz).alias("weekday"),
     )
+
+
+def training_cells(prepared: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Long form of the training table: one row per (actuator event, home entity).
+
+    Columns: home_id, state_id, actuator, ts, label, change_weight, hour,
+    weekday, entity_id, is_numeric, state (as-of, backfilled), key, value.
+    """
+    values = prepared.select("home_id", "entity_id", "state_id", F.col("state_norm").alias("state"), "is_numeric")
+    probes = actuator_events(prepared, tz).withColumnRenamed("actuator", "probe_entity")
     cells = asof_cells(
         values,
         probes,

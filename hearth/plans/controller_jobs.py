@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from hearth.operators import evaluation as E
 from hearth.operators import feed as FD
+from hearth.operators import live as LV
+from hearth.operators import routines as RT
 from hearth.operators import rules as R
 from hearth.operators.history import device_catalog
+from hearth.plans.history_jobs import features_of
 from hearth.sources.tables import Tables
 
 
@@ -84,6 +87,19 @@ def decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.decision_log(i.decisions(), attributed)
 
 
+def extract_routines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor changes that people follow by switching the same device by hand."""
+    i = _Inputs(spark, data_dir)
+    attributed = FD.attribute_changes(FD.actuator_changes(i.events, i.catalog), i.commands)
+    return RT.extract_routines(i.events, attributed, i.catalog)
+
+
+def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home's states at each sensor event, encoded as the training rows are."""
+    i = _Inputs(spark, data_dir)
+    return LV.live_features(i.events, i.catalog, features_of(i.tables)[1])
+
+
 def last_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _Inputs(spark, data_dir)
     ev = E.evaluate_scores(i.tables.holdout_scores)

@@ -6,6 +6,8 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from hearth.functions.states import local_hour_of_iso, parse_iso_instant
 from hearth.operators import history as H
 from hearth.operators import matrix as M
 from hearth.operators import training as TR
+from hearth.session import run_dir
+from hearth.sources import stores as ST
 from hearth.sources.tables import Tables
 
 
@@ -20,8 +24,32 @@ def _catalog(t: Tables) -> DataFrame:
     return H.device_catalog(t.home_options)
 
 
-def history_of(t: Tables) -> DataFrame:
-    return H.load_history(t.states, t.states_meta, _catalog(t))
+def history_of(t: Tables, out: str | None = None) -> DataFrame:
+    """Extract the devices' history, store it by date under ``out`` and read it back.
+
+    Everything built on the history reads the store, not the recorder tables.
+    """
+    store = os.path.join(out or run_dir(t.spark, "history"), "history")
+    ST.write_history(H.load_history(t.states, t.states_meta, _catalog(t)), store)
+    return ST.read_history(t.spark, store)
+
+
+def features_of(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The training table and its vocabulary, stored together and read back.
+
+    Beside them lie two reports: the checks of each home's inputs, and the listed
+    devices that have no history.
+    """
+    out, catalog = run_dir(t.spark, "features"), _catalog(t)
+    history = history_of(t, out)
+    prepared = TR.prepared_history(history, catalog)
+    H.validate_features(prepared).write.parquet(os.path.join(out, "validation"))
+    silent = catalog.join(history.select("home_id", "entity_id").distinct(), ["home_id", "entity_id"], "left_anti")
+    silent.write.parquet(os.path.join(out, "devices_without_history"))
+    cells = TR.training_cells(prepared).checkpoint()
+    store = os.path.join(out, "features")
+    ST.write_features(TR.assemble_training_rows(cells), TR.fit_vocabulary(cells), store)
+    return ST.read_features(t.spark, store)
 
 
 def prepared_of(t: Tables) -> DataFrame:
@@ -32,6 +60,12 @@ def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catalog(Tables(spark, data_dir))
 
 
+def read_recorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorder row as it is, with its entity's name if it has one."""
+    t = Tables(spark, data_dir)
+    return H.name_entities(t.states, t.states_meta)
+
+
 def select_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return H.select_devices(t.states, t.states_meta, _catalog(t))
@@ -125,42 +159,36 @@ def change_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.change_weight(acts).select("state_id", "home_id", "entity_id", "change_weight")
 
 
-def training_cells_of(t: Tables) -> DataFrame:
-    return TR.training_cells(prepared_of(t))
+def events_of(t: Tables) -> DataFrame:
+    """The actuator events that the training table has rows for."""
+    return TR.actuator_events(prepared_of(t))
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = TR.assemble_training_rows(training_cells_of(Tables(spark, data_dir)))
-    return rows.select(
-        "home_id", "state_id", "actuator", "ts", "label", "change_weight", "hour", "weekday", "features"
-    )
+    return features_of(Tables(spark, data_dir))[0]
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.fit_vocabulary(training_cells_of(Tables(spark, data_dir)))
+    return features_of(Tables(spark, data_dir))[1]
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = training_cells_of(Tables(spark, data_dir))
-    return TR.one_hot(TR.assemble_training_rows(cells), TR.fit_vocabulary(cells))
+    return TR.one_hot(*features_of(Tables(spark, data_dir)))
 
 
 def exclude_own_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = training_cells_of(Tables(spark, data_dir))
-    actuators = cells.select("home_id", "actuator").distinct()
-    return TR.exclude_own_features(TR.fit_vocabulary(cells), actuators, prefix=False)
+    training, vocabulary = features_of(Tables(spark, data_dir))
+    return TR.exclude_own_features(vocabulary, training.select("home_id", "actuator").distinct())
 
 
 def trainable_actuators(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    training = TR.assemble_training_rows(training_cells_of(t))
-    return TR.trainable_actuators(_catalog(t), training)
+    return TR.trainable_actuators(_catalog(t), events_of(t))
 
 
-def _split_inputs(t: Tables, seed: int = 42):
-    training = TR.assemble_training_rows(training_cells_of(t))
-    trainable = TR.trainable_actuators(_catalog(t), training)
-    return training, TR.random_split(training, trainable, test=0.3, seed=seed)
+def _split_inputs(t: Tables, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    events = events_of(t)
+    return events, TR.random_split(events, TR.trainable_actuators(_catalog(t), events), test=0.3, seed=seed)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,10 +196,9 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    training, split = _split_inputs(Tables(spark, data_dir))
-    return TR.base_rate(training, split)
+    return TR.base_rate(*_split_inputs(Tables(spark, data_dir)))
 
 
 def recency_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = TR.assemble_training_rows(training_cells_of(Tables(spark, data_dir)))
-    return TR.recency_weight(training).select("state_id", "home_id", "actuator", "recency", "weight")
+    weighted = TR.recency_weight(events_of(Tables(spark, data_dir)))
+    return weighted.select("state_id", "home_id", "actuator", "recency", "weight")

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import evaluation as E
+from hearth.operators import history as H
 from hearth.operators import learning as L
 from hearth.operators import training as TR
-from hearth.operators.history import device_catalog, load_history
-from hearth.session import work_dir
+from hearth.operators.feed import feed_events
+from hearth.operators.live import live_features
+from hearth.plans.history_jobs import features_of
+from hearth.session import run_dir
 from hearth.sources import stores as ST
 from hearth.sources.tables import Tables
 
 
-def _run_dir(spark: SparkSession, name: str) -> str:
-    return work_dir(spark, "runs", name, uuid.uuid4().hex)
-
-
 def prepare(training: DataFrame, vocab: DataFrame, catalog: DataFrame, seed: int = 42) -> DataFrame:
     """Model inputs of trainable actuators; the recency ramp runs over the rows trained on."""
     split = TR.random_split(training, TR.trainable_actuators(catalog, training), test=0.3, seed=seed)
@@ -29,20 +25,17 @@ def prepare(training: DataFrame, vocab: DataFrame, catalog: DataFrame, seed: int
     return L.model_inputs(training, vocab, split, weights).checkpoint()
 
 
-def store_features(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Extract the recorder history once, store it with the features made of it, and read those back."""
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Devices with history in homes that can train, the training table and the vocabulary."""
     t = Tables(spark, data_dir)
-    catalog = device_catalog(t.home_options)
-    ST.write_history(load_history(t.states, t.states_meta, catalog), os.path.join(out, "history"))
-    history = ST.read_history(spark, os.path.join(out, "history"))
-    cells = TR.training_cells(TR.prepared_history(history, catalog)).checkpoint()
-    ST.write_features(TR.assemble_training_rows(cells), TR.fit_vocabulary(cells), os.path.join(out, "features"))
-    return catalog, *ST.read_features(spark, os.path.join(out, "features"))
+    catalog = H.device_catalog(t.home_options)
+    usable = H.prune_catalog(catalog, H.reconcile_devices(t.states, t.states_meta, catalog))
+    return usable.checkpoint(), *features_of(t)
 
 
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    out = _run_dir(spark, name)
-    catalog, training, vocab = store_features(spark, data_dir, out)
+    out = run_dir(spark, name)
+    catalog, training, vocab = _inputs(spark, data_dir)
     inputs = prepare(training, vocab, catalog)
     return ST.store_models(L.fit_models(inputs, (name,)), out), inputs
 
@@ -94,15 +87,15 @@ def train_and_publish(inputs: DataFrame, out: str) -> tuple[DataFrame, DataFrame
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of four classifiers per trainable actuator, which are stored with their champions."""
-    out = _run_dir(spark, "train_models")
-    catalog, training, vocab = store_features(spark, data_dir, out)
+    out = run_dir(spark, "train_models")
+    catalog, training, vocab = _inputs(spark, data_dir)
     return train_and_publish(prepare(training, vocab, catalog), out)[0]
 
 
 def train_from_recorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorder tables to history store, feature store, models and the published leaderboard."""
-    out = _run_dir(spark, "train_from_recorder")
-    catalog, training, vocab = store_features(spark, data_dir, out)
+    out = run_dir(spark, "train_from_recorder")
+    catalog, training, vocab = _inputs(spark, data_dir)
     return train_and_publish(prepare(training, vocab, catalog), out)[1].select(
         "home_id", "actuator", "classifier_name", "precision", "recall", "best_optimizer", "model_enabled", "champion"
     )
@@ -110,18 +103,29 @@ def train_from_recorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_from_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit from the stored training table, for homes with autotrain on; each run has its own models."""
-    out = _run_dir(spark, "retrain_from_feature_store")
-    catalog, training, vocab = store_features(spark, data_dir, out)
+    out = run_dir(spark, "retrain_from_feature_store")
+    catalog, training, vocab = _inputs(spark, data_dir)
     auto = Tables(spark, data_dir).home_options.where(F.col("autotrain")).select("home_id")
     return train_and_publish(prepare(training.join(auto, "home_id", "left_semi"), vocab, catalog), f"{out}/run")[0]
 
 
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row of an actuator, scored by each of its stored models."""
-    out = _run_dir(spark, "score_models")
-    catalog, training, vocab = store_features(spark, data_dir, out)
+    out = run_dir(spark, "score_models")
+    catalog, training, vocab = _inputs(spark, data_dir)
     inputs = prepare(training, vocab, catalog)
     models = train_and_publish(inputs, out)[2]
     return L.score_rows(models, inputs, only_test=False).join(models.select(*E.MODEL, "is_champion"), E.MODEL).select(
         "home_id", "actuator", "classifier_name", "state_id", "score", "prediction", "is_champion"
     )
+
+
+def predict_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each live sensor event, the champion's prediction for every enabled actuator of the home."""
+    t = Tables(spark, data_dir)
+    catalog, training, vocab = _inputs(spark, data_dir)
+    _, board, models = train_and_publish(prepare(training, vocab, catalog), run_dir(spark, "predict_on_change"))
+    enabled = E.enabled_actuators(E.set_enabled(board, t.model_overrides)).where("has_champion")
+    champions = models.where("is_champion").join(enabled, L.KEY, "left_semi")
+    live = live_features(feed_events(t.state_feed), H.device_catalog(t.home_options), vocab)
+    return L.predict(champions, live)

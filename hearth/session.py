@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint root for tables and stream checkpoints."""
     return os.path.join(checkpoint_root(spark), "hearth", *parts)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for the tables that one run of a job writes."""
+    return work_dir(spark, "runs", name, uuid.uuid4().hex)

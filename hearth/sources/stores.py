@@ -49,7 +49,8 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def write_features(training: DataFrame, vocab: DataFrame, path: str) -> None:
     """Replace the training table (partitioned by actuator) and its vocabulary."""
-    training.write.mode("overwrite").partitionBy("actuator").parquet(os.path.join(path, "training"))
+    dealt = training.repartition("actuator", F.pmod(F.hash("home_id"), F.lit(16)))  # few files per actuator
+    dealt.write.mode("overwrite").partitionBy("actuator").parquet(os.path.join(path, "training"))
     vocab.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _D = T.LongType(), T.StringType(), T.DoubleType()
@@ -57,6 +58,17 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def read_database(
+    spark: SparkSession, url: str, table: str, key: str, first: int, last: int, parts: int = 64, **options: str
+) -> DataFrame:
+    """Scan a recorder table over JDBC with its fixed schema, in ranges of ``key`` and batches of 1,000 rows."""
+    reader = spark.read.format("jdbc").options(
+        url=url, dbtable=table, partitionColumn=key, lowerBound=first, upperBound=last, numPartitions=parts,
+        fetchsize=1000, **options,
+    )
+    return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table]])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
