@@ -27,7 +27,7 @@ from hearth.llm.ragged import byte_slices, split_words, sums
 #: Numbers below the first frequent word: all rare words, the end of a text, its start (a context only).
 RARE, END, START, FIRST = range(4)
 VOCABULARY = 1 << 16
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_500_000
 SEATINGS = 4
 STRENGTH = 5.0
 
