@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm.ragged import Words, byte_slices, spread, sums
 
-KEPT_PARTS = 400_000
+KEPT_PARTS = 250_000
 #: Texts with special tokens, or with the one letter that grows in lower case, are encoded whole.
 WHOLE = r"<\||İ"
 LETTER, NUMBER, WHITE, OTHER = range(4)
