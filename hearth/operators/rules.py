@@ -53,11 +53,6 @@ def merge_rules(keyed: DataFrame) -> DataFrame:
     )
 
 
-def new_rules(store: DataFrame, learned: DataFrame) -> DataFrame:
-    """Rules in ``learned`` that the store does not hold yet (the append delta)."""
-    return learned.join(store.select(*RULE_KEY), RULE_KEY, "left_anti")
-
-
 def verify_rules(merged: DataFrame) -> DataFrame:
     """Verdict per (actuator context, prediction): allow, veto or ambiguous."""
     sets = merged.groupBy("home_id", "entity_id", "context_key").agg(

@@ -1,8 +1,7 @@
-"""Stores written and read back by the batch jobs: history, features, models, metrics, rules.
+"""Stores written and read back by the batch jobs: history, features, models and metrics.
 
 Every store is Parquet (JSON for the published leaderboard) under a path the
-caller gives; reruns replace a store, never append to it, except the rule
-store, which only ever receives rules it does not hold yet.
+caller gives; reruns replace a store, never append to it.
 """
 
 from __future__ import annotations
@@ -19,11 +18,6 @@ TRAINING_SCHEMA = (
     "hour int, weekday int, features map<string,double>"
 )
 VOCAB_SCHEMA = "home_id long, position int, feature string, category string, name string"
-METRICS_SCHEMA = (
-    "home_id long, actuator string, classifier_name string, accuracy double, precision double, recall double, "
-    "auc double, best_thresh double, best_optimizer double, model_enabled boolean"
-)
-RULES_SCHEMA = "home_id long, entity_id string, context string, state tinyint, learned_at timestamp, source string"
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -67,21 +61,8 @@ def write_metrics(metrics: DataFrame, board: DataFrame, path: str) -> None:
     board.write.mode("overwrite").json(os.path.join(path, "leaderboard"))
 
 
-def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
-    schema = METRICS_SCHEMA + ", champion string"
-    return spark.read.schema(schema).json(os.path.join(path, "leaderboard"))
-
-
 def store_models(models: DataFrame, path: str) -> DataFrame:
     """Write one run's models, one row each, and return them as read back."""
     target = os.path.join(path, "models")
     models.write.parquet(target)
     return models.sparkSession.read.schema(models.schema).parquet(target)
-
-
-def append_rules(store_path: str, spark: SparkSession, new_rules: DataFrame) -> None:
-    """Append only rules the store does not hold yet (keyed by home, actuator, context, state)."""
-    key = ["home_id", "entity_id", "context", "state"]
-    held = read_if_written(spark, store_path, RULES_SCHEMA).select(*key)
-    delta = new_rules.join(held, key, "left_anti").checkpoint()
-    delta.write.mode("append").parquet(store_path)
