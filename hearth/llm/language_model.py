@@ -28,6 +28,8 @@ from hearth.llm.ragged import byte_slices, split_words, sums
 RARE, END, START, FIRST = range(4)
 VOCABULARY = 1 << 16
 BUCKET_TOKENS = 1_500_000
+#: Texts are taken in slices of this size, which bounds what a task holds per word.
+SLICE_BYTES = 2 << 20
 SEATINGS = 4
 STRENGTH = 5.0
 
@@ -68,7 +70,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, texts in byte_slices(batch.column("text")):
+            for _, texts in byte_slices(batch.column("text"), SLICE_BYTES):
                 own, n = np.unique(split_words(texts).hashes(), return_counts=True)
                 hashes, place = np.unique(np.concatenate([hashes, own]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(hashes)).astype(np.int64)
@@ -138,7 +140,7 @@ def _pairs(docs: DataFrame, vocabulary: Vocabulary, buckets: int, training_only:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, number = shared.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, texts in byte_slices(batch.column("text")):
+            for start, texts in byte_slices(batch.column("text"), SLICE_BYTES):
                 held = batch.column("held_out").slice(start, len(texts)).to_numpy(zero_copy_only=False)
                 pairs, text, hashes, word_text, numbers, offsets = _tokens(texts, known)
                 text, word_text = text * 2 + held[text], word_text * 2 + held[word_text]
