@@ -4,7 +4,9 @@ Pieces are dealt at random into groups of bounded size. Each group is packed
 on several islands: every island evolves whole packings, the best packing of
 each island then migrates to the next one, and the best of all is kept. The
 sequences that a group leaves loosely filled are taken apart and packed again
-together with those of the other groups.
+together with those of the other groups. Where pieces don't combine well, the
+fuller half of all sequences stays as it is, so that every level leaves at most
+half of the tokens to the next.
 """
 
 from __future__ import annotations
@@ -146,7 +148,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, seed: int = 11, group_pieces:
     while groups > 1:
         level += 1
         groups = max(1, -(-rest.count() // group_pieces))
-        number = F.lit(level << 58) + F.shiftleft("dealt", 20)
+        number = F.lit(level << 57) + F.shiftleft("dealt", 20)
         placed = (
             _pack_groups(rest, capacity, groups, seed + level)
             .select(number.alias("base"), "bins", F.posexplode("items").alias("place", "item"))
@@ -160,7 +162,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, seed: int = 11, group_pieces:
             F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"),
             F.sum("length").over(own).alias("load"),
         ).checkpoint()
-        settled = F.lit(True) if groups == 1 else F.col("load") >= WELL_FILLED * capacity
+        settled = F.lit(True)
+        if groups > 1:
+            half = placed.where(F.col("offset") == 0).agg(F.percentile_approx("load", 0.5)).first()[0]
+            settled = F.col("load") >= min(WELL_FILLED * capacity, half)
         done = done.unionByName(placed.where(settled).drop("load"))
         rest = placed.where(~settled).select(*columns)
     return done

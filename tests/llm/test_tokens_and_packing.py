@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hearth.llm import packing, tokens
@@ -63,6 +64,14 @@ def test_packing_is_a_round_trip(odd_docs, no_docs, tokenizers):
     assert packing.pack(tokens.token_pieces(no_docs, path)).count() == 0
 
 
+def test_pieces_that_do_not_combine_are_packed(spark):
+    pieces = spark.range(300).select("id", F.when(F.col("id") < 280, 61).otherwise(30).cast("long").alias("length"))
+    packed = packing.pack(pieces, capacity=100, group_pieces=64).toPandas()
+    assert sorted(packed.id) == list(range(300))
+    assert packed.groupby("sequence_id").length.sum().max() <= 100
+    assert packed.sequence_id.nunique() == 280
+
+
 def test_crossing_keeps_every_piece_once():
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 90, 200)
