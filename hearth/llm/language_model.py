@@ -1,11 +1,9 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor model of word pairs.
 
-Each frequent word is a context with a restaurant of its own: its customers are
-the words that followed it, and every table they open sends one customer to the
-parent, which all contexts share. Rare words share one context and one dish,
-and have a restaurant below that dish. Seating is resampled dish by dish with
-the totals of the sweep before, so that dishes can be spread over tasks. Texts
-are scored by the predictive probability averaged over several seatings.
+Every word is a context with a restaurant of its own: its customers are the
+words that followed it, and every table they open sends one customer to the
+parent, which all contexts share and where each dish has one table. Counts and
+totals are tables keyed by hashes, so they grow with the texts.
 """
 
 from __future__ import annotations
@@ -14,89 +12,42 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
-from hearth.llm.ragged import byte_slices, split_words, sums
+from hearth.llm.ragged import byte_slices, split_words
 
-#: Numbers below the first frequent word: all rare words, the end of a text, its start (a context only).
-RARE, END, START, FIRST = range(4)
-VOCABULARY = 1 << 16
+#: Stands for the start of a text as a context and for its end as a dish.
+EDGE = 0
+#: Tokens of a partition in which texts meet the scores of their pairs.
 BUCKET_TOKENS = 1_500_000
 #: Texts are taken in slices of this size, which bounds what a task holds per word.
 SLICE_BYTES = 2 << 20
-SEATINGS = 4
+BURN_IN = 0
+SEATINGS = 1
 STRENGTH = 5.0
 
 
-PAIR_LISTS = ("pairs", "pair_texts", "rare", "rare_texts", "doc_id", "held_out", "n_tokens", "n_known", "base")
-
-
 @dataclass
-class Vocabulary:
-    """Frequent words by sorted hash, with counts by number, and the totals of all training tokens."""
+class Model:
+    """Totals of all training tokens and the discount of every restaurant."""
 
-    hashes: np.ndarray
-    numbers: np.ndarray
-    counts: np.ndarray
     tokens: int
     types: int
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.numbers[at], RARE)
-
-
-@dataclass
-class Totals:
-    """Customers and tables of each context, customers of each dish at the parent, and the discount."""
-
-    seated: np.ndarray
-    tables: np.ndarray
-    parent: np.ndarray
     discount: float
 
+    def parent(self, served: Column, customers: int) -> Column:
+        """Probability of a dish served at so many tables of all ``customers`` tables; its own parent is uniform."""
+        spread = (STRENGTH + self.discount * self.types) / (self.types + 1)
+        return (F.greatest(served - self.discount, F.lit(0.0)) + spread) / (customers + STRENGTH)
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``hash`` and ``count`` of every word of ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for _, texts in byte_slices(batch.column("text"), SLICE_BYTES):
-                own, n = np.unique(split_words(texts).hashes(), return_counts=True)
-                hashes, place = np.unique(np.concatenate([hashes, own]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n]), len(hashes)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "count"])
-
-    return docs.select("text").mapInArrow(count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-
-
-def learn_vocabulary(train: DataFrame) -> Vocabulary:
-    """Number the most frequent words; the totals cover all words and one end per text."""
-    counted = count_words(train).checkpoint()
-    total = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    # The driver gets only words above the count that leaves at most a vocabulary of them.
-    often = counted.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
-    least, words = total[0] + 1, 0
-    for row in often.limit(VOCABULARY).collect():
-        words += row.words
-        if words > VOCABULARY - FIRST:
-            break
-        least = row["count"]
-    top = counted.where(F.col("count") >= least).toPandas()
-    texts = train.count()
-    hashes = top["hash"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    counts = np.concatenate([[0, texts, 0], top["count"].to_numpy(np.int64)])
-    return Vocabulary(hashes[order], order + FIRST, counts, total[0] + texts, total[1] + (texts > 0))
+    def opening(self, tables: Column, parent: Column) -> Column:
+        """Weight of a new table for a dish in a context that has ``tables``."""
+        return (STRENGTH + self.discount * tables) * parent
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng) -> np.ndarray:
@@ -116,148 +67,127 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng) -> np
     return tables
 
 
-def _parent(totals: Totals) -> np.ndarray:
-    """Probability of each dish at the parent, whose own parent is uniform."""
-    served = totals.parent > 0
-    spread = STRENGTH + totals.discount * served.sum()
-    return (np.where(served, totals.parent - totals.discount, 0) + spread / len(served)) / (totals.parent.sum() + STRENGTH)
-
-
-def _openings(totals: Totals) -> np.ndarray:
-    return STRENGTH + totals.discount * totals.tables
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Pair, context, dish and text of every token; each text ends with one more token."""
+    words = split_words(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.offsets) + 1)
+    ends = words.offsets[1:] + np.arange(len(texts))
+    dish = np.full(len(text), EDGE, np.uint64)
+    inner = np.ones(len(text), bool)
+    inner[ends] = False
+    dish[inner] = words.hashes()
+    context = np.concatenate([[np.uint64(EDGE)], dish[:-1]])
+    mixed = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    pair = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + dish
+    return pair.view(np.int64), context.view(np.int64), dish.view(np.int64), text
 
 
-def _pairs(docs: DataFrame, vocabulary: Vocabulary, buckets: int, training_only: bool) -> DataFrame:
-    """Word pairs of all texts, dealt into buckets so that equal pairs meet.
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """Every ``pair`` of a ``context`` and a ``dish`` in the texts, and its ``customers``: how often those not held out have it."""
 
-    A row holds the pairs of one slice of texts that fall into one bucket:
-    ``pairs`` and ``rare`` (hashes of rare words), each with its text's number in
-    the slice, doubled, plus one if held out. ``docs`` has ``held_out``. One more
-    row per slice carries what is known of its texts without the others.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number = shared.value, TaskContext.get().partitionId() << 32
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in byte_slices(batch.column("text"), SLICE_BYTES):
                 held = batch.column("held_out").slice(start, len(texts)).to_numpy(zero_copy_only=False)
-                pairs, text, hashes, word_text, numbers, offsets = _tokens(texts, known)
-                text, word_text = text * 2 + held[text], word_text * 2 + held[word_text]
-                rare = np.flatnonzero(numbers == RARE)
-                rows = []
-                parts = [
-                    _parts(pairs, text, pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33), buckets),
-                    _parts(hashes[rare].view(np.int64), word_text[rare], hashes[rare] >> np.uint64(33), buckets),
-                ]
-                for bucket in range(buckets):
-                    own = [p[bucket] for p in parts]
-                    if len(own[0][0]) or len(own[1][0]):
-                        rows.append([bucket, number, own[0][0].astype(np.uint32).view(np.int32), own[0][1], *own[1], *[None] * 5])
-                if not training_only:
-                    frequent = numbers != RARE
-                    base = np.where(frequent, np.log10(known.counts[numbers] + 0.1), 0)
-                    end = known.counts[END]
-                    ids = batch.column("doc_id").slice(start, len(texts)).to_pylist()
-                    n_known = sums(frequent, offsets) + (end > 0)
-                    base = sums(base, offsets) + np.log10(end + 0.1)
-                    about = [ids, held, np.diff(offsets) + 1, n_known, base]
-                    rows.append([number % buckets, number, *[None] * 4, *about])
-                number += len(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema
-                )
+                pair, context, dish, text = _tokens(texts)
+                pair, first, place = np.unique(pair, return_index=True, return_inverse=True)
+                customers = np.bincount(place, ~held[text].astype(bool), len(pair)).astype(np.int64)
+                columns = [pair, context[first], dish[first], customers]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "context", "dish", "customers"])
+
+    found = docs.select("text", "held_out").mapInArrow(count, "pair long, context long, dish long, customers long")
+    return found.groupBy("pair").agg(
+        F.min("context").alias("context"), F.min("dish").alias("dish"), F.sum("customers").alias("customers")
+    )
 
-    kind = docs.schema["doc_id"].dataType
-    lists = [IntegerType(), IntegerType(), LongType(), IntegerType(), kind, BooleanType(), LongType(), LongType(), DoubleType()]
-    columns = StructType().add("bucket", IntegerType()).add("slice", LongType())
-    for name, element in zip(PAIR_LISTS, lists, strict=True):
-        columns = columns.add(name, ArrayType(element))
-    schema = to_arrow_schema(columns)
-    return docs.select("doc_id", "text", "held_out").mapInArrow(emit, columns).repartition(buckets, "bucket")
 
+def _totals(known: DataFrame, shared: DataFrame, key: str, tables: list[str]) -> DataFrame:
+    """``known`` with the tables of each context or dish: those of single customers and those of ``shared``."""
+    added = shared.groupBy(key).agg(*[F.sum(t).alias(t) for t in tables])
+    all_tables = [(F.col("single") + F.coalesce(F.col(t), F.lit(0))).alias(f"{key}_{t}") for t in tables]
+    return known.join(added, key, "left").select(key, F.col("customers").alias(f"{key}_customers"), *all_tables)
 
-def _tokens(texts: pa.Array, known: Vocabulary):
-    """Pairs (context and word number in one) with their texts, and the words' hashes, texts and numbers."""
-    words = split_words(texts)
-    hashes, counts = words.hashes(), np.diff(words.offsets)
-    numbers = known.number(hashes)
-    text = np.repeat(np.arange(len(counts)), counts)
-    every = np.repeat(np.arange(len(counts)), counts + 1)
-    token = np.full(len(every), END)
-    is_end = np.append(every[1:] != every[:-1], True) if len(every) else np.zeros(0, bool)
-    token[~is_end] = numbers
-    context = np.where(np.append(True, is_end[:-1]), START, np.append(START, token[:-1])) if len(every) else token
-    return (context * VOCABULARY + token).astype(np.uint64), every, hashes, text, numbers, words.offsets
 
+def _sweep(shared: DataFrame, contexts: DataFrame, dishes: DataFrame, singles: int, model: Model, seed: int) -> DataFrame:
+    """Seat the customers of all pairs anew, given the totals of the seating in ``tables``."""
+    everywhere = singles + (shared.agg(F.sum("tables")).first()[0] or 0)
+    parent = model.parent(F.col("dish_tables"), everywhere)
+    weighed = (
+        shared.join(_totals(contexts, shared, "context", ["tables"]), "context")
+        .join(_totals(dishes, shared, "dish", ["tables"]), "dish")
+        .select(*shared.columns, model.opening(F.col("context_tables"), parent).alias("opening"))
+    )
+    at = shared.columns.index("tables")
 
-def _parts(values: np.ndarray, texts: np.ndarray, mixed: np.ndarray, buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    bucket = (mixed % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(1, buckets))
-    return list(zip(np.split(values[order], cuts), np.split(texts[order].astype(np.int32), cuts), strict=True))
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            customers, opening = batch.column("customers").to_numpy(), batch.column("opening").to_numpy()
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(seat(customers, opening, model.discount, rng).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
+    return weighed.mapInArrow(resample, shared.schema)
 
-def _flat(rows: pa.Table, column: str) -> np.ndarray:
-    return rows.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
+def pair_probabilities(pairs: DataFrame) -> tuple[DataFrame, Model]:
+    """Probability of each dish after its context, and how often the dish occurs (``dish_customers``).
 
-def _sweep(pairs: DataFrame, totals: Totals) -> Totals:
-    """Seat all customers anew and add up the totals of contexts and dishes."""
+    ``pairs`` is what ``count_pairs`` returns.
+    """
+    trained = pairs.where(F.col("customers") > 0)
+    single = F.count_if(F.col("customers") == 1)
+    contexts, dishes = (
+        trained.groupBy(key).agg(F.sum("customers").alias("customers"), single.alias("single")).checkpoint()
+        for key in ("context", "dish")
+    )
+    tokens, types = dishes.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count("*")).first()
+    once, twice = trained.agg(single, F.count_if(F.col("customers") == 2)).first()
+    model = Model(tokens, types, float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95)))
+    # A single customer always has one table, so only the other pairs are seated anew.
+    shared = trained.where(F.col("customers") > 1).withColumn("tables", F.lit(1).cast("long"))
+    kept = [f"tables_{i}" for i in range(SEATINGS)]
+    for sweep in range(BURN_IN + SEATINGS):
+        shared = _sweep(shared, contexts, dishes, once, model, sweep)
+        if sweep >= BURN_IN:
+            shared = shared.withColumn(kept[sweep - BURN_IN], F.col("tables"))
+        shared = shared.checkpoint()
+    everywhere = shared.agg(*[F.coalesce(F.sum(t), F.lit(0)) for t in kept]).first()
+    others = pairs.where(F.col("customers") <= 1).select("*", *[F.col("customers").alias(t) for t in kept])
+    seated = (
+        others.unionByName(shared.drop("tables"))
+        .join(_totals(contexts, shared, "context", kept), "context", "left")
+        .join(_totals(dishes, shared, "dish", kept), "dish", "left")
+        .na.fill(0)
+    )
+    weights = [
+        F.col("customers")
+        - model.discount * F.col(t)
+        + model.opening(F.col(f"context_{t}"), model.parent(F.col(f"dish_{t}"), once + n))
+        for t, n in zip(kept, everywhere, strict=True)
+    ]
+    probability = sum(weights[1:], weights[0]) / SEATINGS / (F.col("context_customers") + STRENGTH)
+    return seated.select("pair", "context", "dish", "dish_customers", probability.alias("probability")), model
+
+
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """The ``pair`` of every token with the number of its text; the first one of a text has its other columns."""
+    schema = StructType().add("row", LongType()).add("pair", LongType())
+    schema = schema.add("doc_id", docs.schema["doc_id"].dataType).add("held_out", BooleanType())
+    arrow = to_arrow_schema(schema)
 
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [_flat(pa.Table.from_batches([b]), "pairs") for b in batches]
-        pair, customers = np.unique(np.concatenate([np.zeros(0, np.int32), *pieces]).view(np.uint32), return_counts=True)
-        context, dish = pair >> np.uint32(16), pair & np.uint32(0xFFFF)
-        rng = np.random.default_rng(TaskContext.get().partitionId())
-        opening = _openings(totals)[context] * _parent(totals)[dish]
-        tables = seat(customers, opening, totals.discount, rng)
-        size = {"minlength": VOCABULARY}
-        found = [np.bincount(context, customers, **size), np.bincount(context, tables, **size), np.bincount(dish, tables, **size)]
-        once = [np.bincount(context, customers == k, **size) for k in (1, 2)]
-        used = np.flatnonzero(found[0] + found[2])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(x[used].astype(float)) for x in (*found, *once)]], names)
-
-    names = ["id", "seated", "tables", "parent", "once", "twice"]
-    added = pairs.select("pairs").mapInArrow(resample, "id long, " + ", ".join(f"{n} double" for n in names[1:]))
-    rows = added.groupBy("id").agg(*[F.sum(n).alias(n) for n in names[1:]]).toPandas()
-    dense = {n: np.bincount(rows["id"].astype(int), rows[n], VOCABULARY) for n in names[1:]}
-    once, twice = dense["once"].sum(), dense["twice"].sum()
-    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
-    return Totals(dense["seated"], dense["tables"], dense["parent"], discount)
-
-
-def _texts_of(rows: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """Number over all slices of the text that each entry belongs to, and whether it is a training text."""
-    marks = _flat(rows, column)
-    lengths = rows.column(column).combine_chunks().value_lengths().fill_null(0).to_numpy()
-    return np.repeat(rows.column("slice").to_numpy(), lengths) + marks // 2, marks % 2 == 0
-
-
-def _pair_scores(rows: pa.Table, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-    """Text and log probability of every word after its context, averaged over seatings."""
-    text, trained = _texts_of(rows, "pair_texts")
-    pair, place = np.unique(_flat(rows, "pairs").view(np.uint32), return_inverse=True)
-    customers = np.bincount(place, trained, len(pair)).astype(np.int64)
-    context, dish = pair >> np.uint32(16), pair & np.uint32(0xFFFF)
-    opening = _openings(totals)[context] * _parent(totals)[dish]
-    rng = np.random.default_rng(TaskContext.get().partitionId())
-    sat, tables = customers > 0, np.zeros(len(pair))
-    for _ in range(SEATINGS):
-        tables[sat] += seat(customers[sat], opening[sat], totals.discount, rng) / SEATINGS
-    seated = customers - totals.discount * tables + opening
-    return text, np.log10(seated / (totals.seated[context] + STRENGTH))[place]
-
-
-def _rare_scores(rows: pa.Table, vocabulary: Vocabulary, discount: float) -> tuple[np.ndarray, ...]:
-    """Text, log probability among rare words, smoothed log count and presence in training texts, by rare word."""
-    text, trained = _texts_of(rows, "rare_texts")
-    word, place = np.unique(_flat(rows, "rare"), return_inverse=True)
-    seen = np.bincount(place, trained, len(word))
-    types = vocabulary.types - int((vocabulary.counts > 0).sum())
-    spread = (STRENGTH + discount * types) / (types + 1)
-    inner = (np.where(seen > 0, seen - discount, 0) + spread) / (vocabulary.tokens - vocabulary.counts.sum() + STRENGTH)
-    return text, np.log10(inner)[place], np.log10(seen + 0.1)[place], (seen > 0)[place]
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for start, texts in byte_slices(batch.column("text"), SLICE_BYTES):
+                pair, _, _, text = _tokens(texts)
+                first = np.append(True, text[1:] != text[:-1])
+                own = pa.array(start + text, mask=~first)
+                about = [batch.column(c).take(own).cast(arrow.field(c).type) for c in ("doc_id", "held_out")]
+                yield pa.RecordBatch.from_arrays([pa.array(number + text), pa.array(pair), *about], schema=arrow)
+                number += len(texts)
+
+    return docs.select("doc_id", "text", "held_out").mapInArrow(emit, schema)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -272,72 +202,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts every word has the same probability.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    train = docs.where(~F.col("held_out"))
-    vocabulary = learn_vocabulary(train)
-    buckets = max(1, -(-vocabulary.tokens // BUCKET_TOKENS))
-    counts = vocabulary.counts.astype(float)
-    counts[RARE] = vocabulary.tokens - counts.sum()
-    spread_out = np.pad(counts, (0, VOCABULARY - len(counts)))
-    start = Totals(spread_out, spread_out**0.9, spread_out, 0.8)
-    totals = _sweep(_pairs(train, vocabulary, buckets, training_only=True), start)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered = [b for b in batches if len(b)]
-        if not gathered:
-            return
-        rows = pa.Table.from_batches(gathered)
-        text, log = _pair_scores(rows, totals)
-        rare_text, rare_log, base, known = _rare_scores(rows, vocabulary, totals.discount)
-        row = np.union1d(text, rare_text)
-        size, at = len(row), np.searchsorted(row, rare_text)
-        score = np.bincount(np.searchsorted(row, text), log, size) + np.bincount(at, rare_log, size)
-        sums_of = [row, score, np.bincount(at, base, size), np.bincount(at, known, size).astype(np.int64)]
-        slices = np.unique(rows.column("slice").to_numpy())
-        cuts = np.append(np.searchsorted(row, slices), size).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in sums_of]
-        empty = [pa.nulls(len(slices), f.type) for f in list(schema)[5:]]
-        yield pa.RecordBatch.from_arrays([pa.array(slices), *lists, *empty], schema=schema)
-        heads = rows.filter(rows.column("doc_id").is_valid())
-        for head in heads.to_batches():
-            texts = [n + np.arange(len(ids)) for n, ids in zip(head["slice"].to_pylist(), head["doc_id"], strict=True)]
-            known = [np.zeros(len(t)) for t in texts]
-            about = [head[c] for c in ("base", "n_known", "doc_id", "held_out", "n_tokens")]
-            columns = [head["slice"], pa.array(texts, schema.field("text").type), pa.array(known, schema.field("score").type)]
-            yield pa.RecordBatch.from_arrays([*columns, *about], schema=schema)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered = [b for b in batches if len(b)]
-        if not gathered:
-            return
-        rows = pa.Table.from_batches(gathered)
-        heads = rows.filter(rows.column("doc_id").is_valid())
-        order = np.argsort(_flat(heads, "text"))
-        at = np.searchsorted(_flat(heads, "text")[order], _flat(rows, "text"))
-        about = [heads.column(c).combine_chunks().flatten().take(pa.array(order)) for c in ("doc_id", "held_out", "n_tokens")]
-        added = [np.bincount(at, _flat(rows, c), len(order)) for c in ("n_known", "base", "score")]
-        yield pa.RecordBatch.from_arrays(
-            [*about, pa.array(added[0].astype(np.int64)), *map(pa.array, added[1:])],
-            ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"],
-        )
-
-    kind = docs.schema["doc_id"].dataType
-    columns = StructType().add("slice", LongType())
-    names = ("text", "score", "base", "n_known", "doc_id", "held_out", "n_tokens")
-    elements = (LongType(), DoubleType(), DoubleType(), LongType(), kind, BooleanType(), LongType())
-    for name, element in zip(names, elements, strict=True):
-        columns = columns.add(name, ArrayType(element))
-    schema = to_arrow_schema(columns)
-    parts = _pairs(docs, vocabulary, buckets, training_only=False).mapInArrow(score, columns)
-    whole = parts.repartition(buckets, "slice").mapInArrow(
-        add_up,
-        f"doc_id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, base double, score double",
+    probabilities, model = pair_probabilities(count_pairs(docs).checkpoint())
+    base = F.log10(F.col("dish_customers") + 0.1) - float(np.log10(model.tokens + 0.1 * (model.types + 1)))
+    scores = probabilities.select(
+        "pair", F.log10("probability").alias("score"), base.alias("base"), (F.col("dish_customers") > 0).cast("long").alias("known")
     )
-    return whole.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * float(np.log10(vocabulary.tokens + 0.1 * (vocabulary.types + 1)))).alias("base_score"),
-        "score",
+    buckets = max(1, -(-model.tokens // BUCKET_TOKENS))
+    return (
+        _occurrences(docs)
+        .repartition(buckets, "pair")
+        .join(scores, "pair")
+        .groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("held_out").alias("held_out"),
+            F.count("*").alias("n_tokens"),
+            F.sum("known").alias("n_known"),
+            F.lit(model.tokens).cast("long").alias("train_tokens"),
+            F.sum("base").alias("base_score"),
+            F.sum("score").alias("score"),
+        )
+        .drop("row")
     )

@@ -39,3 +39,12 @@ def test_scores(spark, odd_docs, no_docs, monkeypatch):
     assert (found.score < 0).all()
     assert language_model.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
     assert language_model.score_texts(docs.withColumn("held_out", F.lit(True))).count() == docs.count()
+
+
+def test_every_word_has_a_context_of_its_own(spark):
+    """70,000 equally frequent words, each always followed by the same one."""
+    rows = [(i, f"a{i} b{i} a{i} b{i}", False) for i in range(35_000)]
+    rows += [(-1, "a7 b7", True), (-2, "a7 b8", True)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    score = {r.doc_id: r.score for r in found.where("held_out").collect()}
+    assert score[-1] > score[-2] + 2
