@@ -3,7 +3,9 @@
 Every word is a context with a restaurant of its own: its customers are the
 words that followed it, and every table they open sends one customer to the
 parent, which all contexts share and where each dish has one table. Counts and
-totals are tables keyed by hashes, so they grow with the texts.
+totals are tables keyed by hashes, so they grow with the texts. Gibbs sweeps
+seat all customers anew; texts are scored by the predictive probability
+averaged over the last seatings, each taken with its own totals.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ EDGE = 0
 BUCKET_TOKENS = 1_500_000
 #: Texts are taken in slices of this size, which bounds what a task holds per word.
 SLICE_BYTES = 2 << 20
-BURN_IN = 0
-SEATINGS = 1
+BURN_IN = 3
+SEATINGS = 4
 STRENGTH = 5.0
 
 

@@ -48,3 +48,15 @@ def test_every_word_has_a_context_of_its_own(spark):
     found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
     score = {r.doc_id: r.score for r in found.where("held_out").collect()}
     assert score[-1] > score[-2] + 2
+
+
+def test_probabilities_after_a_context_add_up_to_one(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 40}" for _ in range(30)) for _ in range(200)]
+    # The held-out text has every word, and one unknown word, after w1.
+    texts.append(" ".join(f"w1 {w}" for w in [*sorted({w for t in texts for w in t.split()}), "unknown"]) + " w1")
+    docs = spark.createDataFrame([(t, i == 200) for i, t in enumerate(texts)], "text string, held_out boolean")
+    found, _ = language_model.pair_probabilities(language_model.count_pairs(docs).checkpoint())
+    rows = found.toPandas()
+    after = rows.groupby("context").agg(dishes=("dish", "nunique"), total=("probability", "sum"))
+    assert abs(after.total[after.dishes.idxmax()] - 1) < 1e-9
