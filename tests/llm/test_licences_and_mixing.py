@@ -48,3 +48,14 @@ def test_mixture_decides_every_row(odd_docs, no_docs):
     assert len(mixed) == odd_docs.count() and mixed.sampled.notna().all()
     assert mixed[mixed.doc_id == 5].sampled.nunique() == 1
     assert mixing.mix(no_docs, ["source", "lang"]).count() == 0
+
+
+def test_mixture_meets_given_shares(spark):
+    rows = [(i, "some words", "abbbbbbccd"[i % 10], "xy"[i % 3 == 0]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix(docs, ["source", "lang"], kept=0.1, targets={"source": {"a": 0.4, "d": 0}, "lang": {"x": 0.5}}).toPandas()
+    expected = mixed.n_tokens * mixed.probability
+    shares = expected.groupby(mixed.source).sum() / expected.sum()
+    assert abs(shares["a"] - 0.4) < 1e-3 and shares["d"] == 0 and shares["b"] > shares["c"] > 0
+    assert abs(expected[mixed.lang == "x"].sum() / expected.sum() - 0.5) < 1e-3
+    assert abs(expected.sum() / mixed.n_tokens.sum() - 0.1) < 1e-3
