@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import jaccard, language_model, licences, mixing, packing, search, sharding, tokens, toxicity, vectors
+from hearth.llm import (
+    jaccard,
+    language_model,
+    licences,
+    mixing,
+    negatives,
+    packing,
+    periodic,
+    search,
+    sharding,
+    tokens,
+    toxicity,
+    url_filters,
+    vectors,
+)
 
 #: Documents from this score on count as toxic.
 TOXIC = 0.7
@@ -107,3 +121,53 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a language model; a tenth is held out from learning."""
     tenth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10
     return language_model.score_texts(_table(spark, folder, "documents").withColumn("held_out", tenth == 0))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Up to three hard negatives for each of the five best positives of every fiftieth vector."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every text: how many, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+#: Which parts of the crawl may be used, by host and path.
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+#: Words in addresses of pages that sell rather than tell.
+SPAM_WORDS = ["casino", "cheap pills", "free money", "poker", "viagra"]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be used: by the longest site rule that fits, else by words that mark spam."""
+    rules = [url_filters.site_rule(site, action) for site, action in SITE_RULES.items()]
+    rules += [url_filters.word_rule(words, "block") for words in SPAM_WORDS]
+    judged = url_filters.judge_urls(_table(spark, folder, "pages"), url_filters.rule_table(spark, rules))
+    return judged.select(
+        "page_id",
+        "host",
+        "path",
+        F.when(F.col("rank") == 1, F.col("name")).alias("rule"),
+        F.col("action").alias("verdict"),
+        F.when(F.col("rank") == 0, F.col("name")).alias("spam_words"),
+    )
