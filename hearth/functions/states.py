@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def decimal_value(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def decimal_number(text: str | None) -> float:
+    """The same for one state outside a column expression; 0 if it is no finite decimal number."""
+    return float(text) if text is not None and re.match(DECIMAL_PATTERN.replace("$", r"\Z"), text) else 0.0
+
+
 def int8_wrapped(text: Column) -> Column:
     """Signed 8-bit wrap of integer text: ((x + 128) mod 256) - 128; NULL otherwise."""
     x = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("decimal(38,0)"))

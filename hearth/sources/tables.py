@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _D = T.LongType(), T.StringType(), T.DoubleType()
-_TS, _B, _BY = T.TimestampType(), T.BooleanType(), T.ByteType()
+_TS, _B, _BY, _I = T.TimestampType(), T.BooleanType(), T.ByteType(), T.IntegerType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -55,6 +55,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_overrides": _schema(
         ("home_id", _L), ("actuator", _S), ("model_enabled", _B), ("toggled_at", _TS),
     ),
+    # stored champion models: terms of the logistic ones, nodes of the trees
+    "champion_models": _schema(
+        ("model_id", _L), ("home_id", _L), ("actuator", _S), ("classifier_name", _S), ("model_enabled", _B),
+        ("intercept", _D),
+        ("terms", T.ArrayType(_schema(("feature", _S), ("category", _S), ("weight", _D)))),
+        ("nodes", T.ArrayType(_schema(
+            ("tree", _I), ("node", _I), ("feature", _S), ("category", _S), ("threshold", _D), ("score", _D),
+        ))),
+    ),
 }
 
 
