@@ -63,6 +63,11 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     return F.timestamp_micros(F.round(seconds * F.lit(1_000_000)).cast("long"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_hour_from_epoch(seconds: Column) -> Column:
     """Hour 0-23 in UTC; fractions never round into the next hour."""
     return F.pmod(F.floor(seconds / F.lit(3600)), F.lit(24)).cast("int")

@@ -355,8 +355,8 @@ def last_predictions(board: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def track_states(events: DataFrame) -> DataFrame:
-    """Each event with the entity's previous state and the home's current state map.
+def track_states(events: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Each event (or those ``of`` some entities) with the entity's previous state and the home's current state map.
 
     ``home_state`` maps every entity of the home with an event up to and
     including this one (in ``(t, event_id)`` order) to its latest new state;
@@ -366,6 +366,8 @@ def track_states(events: DataFrame) -> DataFrame:
     rows = events.select("event_id", *ENTITY, "t", "new_state").withColumn(
         "prev_state", F.lag("new_state").over(w)
     )
+    if of is not None:
+        rows = rows.join(of.select(*ENTITY), ENTITY, "left_semi")
     entities = events.select("home_id", F.col("entity_id").alias("_entity")).distinct()
     cells = rows.select("event_id", "home_id", "t").join(entities, "home_id")
     cells = cells.withColumn("_t", F.col("t")).withColumn("_k", F.col("event_id"))

@@ -165,14 +165,6 @@ def reconcile_devices(states: DataFrame, states_meta: DataFrame, catalog: DataFr
     return devices.select("home_id", "entity_id", "role", "has_history", ok.alias("home_ok"))
 
 
-def prune_catalog(catalog: DataFrame, reconciled: DataFrame) -> DataFrame:
-    """Catalog rows of devices that have history, in homes that can train."""
-    keep = reconciled.where(F.col("has_history") & F.col("home_ok")).select(
-        "home_id", "entity_id", "role"
-    )
-    return catalog.join(keep, ["home_id", "entity_id", "role"], "left_semi")
-
-
 # ---------------------------------------------------------------- windows
 
 def _time_order(desc: bool = False):
@@ -333,3 +325,11 @@ def validate_features(rows: DataFrame, state_col: str = "state_norm") -> DataFra
     )
     ok = (F.col("null_states") == 0) & (F.col("empty_ids") == 0) & (F.col("bad_numeric") == 0)
     return out.withColumn("ok", ok)
+
+
+def require_valid(checks: DataFrame) -> DataFrame:
+    """Return the checks of :func:`validate_features` if all homes pass; else raise an error with the first that fail."""
+    failed = checks.where(~F.col("ok")).orderBy("home_id").limit(5).collect()
+    if failed:
+        raise ValueError(f"the training inputs of these homes are not valid: {[r.asDict() for r in failed]}")
+    return checks

@@ -27,7 +27,12 @@ LOGISTIC_C, SVM_C, SVM_COMPONENTS = 0.5, 0.5, 100
 NODE = "struct<tree:int,node:int,feature:int,threshold:double,impurity:double,rows:long,score:double>"
 MODEL_SCHEMA = (
     "home_id long, actuator string, classifier_name string, feature_names array<string>, "
-    f"gamma double, intercept double, weights array<double>, sigmoid array<double>, nodes array<{NODE}>"
+    f"gamma double, intercept double, weights array<double>, sigmoid array<double>, nodes array<{NODE}>, failure string"
+)
+
+
+PREDICTION_SCHEMA = (
+    "event_id long, home_id long, actuator string, classifier_name string, score double, prediction tinyint"
 )
 
 
@@ -176,6 +181,17 @@ def _fit(name: str, x: np.ndarray, y: np.ndarray, w: np.ndarray, seed: int) -> d
     return {"gamma": gamma, "intercept": b[0], "weights": b[1:].tolist(), "sigmoid": curve.tolist()}
 
 
+def _try_fit(name: str, train: list, seed: int) -> dict:
+    try:
+        x, y, w = (np.array([s[field] for s in train], float) for field in ("features", "label", "weight"))
+        found = _fit(name, x, y, w, seed)
+        if not np.isfinite(found.get("weights", 0)).all():
+            raise ArithmeticError("the weights did not stay finite")
+        return found
+    except Exception as reason:
+        return {"failure": repr(reason)}
+
+
 def _score(model, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of label 1 and the model's own decision."""
     if model.classifier_name == "SVMClassifier":
@@ -194,8 +210,9 @@ CLASSIFIERS = ("DecisionTreeClassifier", "LogisticRegression", "RandomForestClas
 def fit_models(inputs: DataFrame, classifiers: tuple[str, ...] = CLASSIFIERS, seed: int = 42) -> DataFrame:
     """One model row per actuator and classifier, learned from its 'train' samples.
 
-    An actuator whose training samples hold one label only has no model; any
-    other failure fails the job.
+    An actuator whose training samples hold one label only has no model. A fit
+    that fails leaves a row without a model and with the reason in ``failure``,
+    and the others go on.
     """
     names = [f.split()[0] for f in MODEL_SCHEMA.split(", ")]
 
@@ -204,11 +221,9 @@ def fit_models(inputs: DataFrame, classifiers: tuple[str, ...] = CLASSIFIERS, se
             rows = []
             for one in frame.itertuples():
                 train = [s for s in one.samples if s["split"] == "train"]
-                y = np.array([s["label"] for s in train], float)
-                if len(set(y)) == 2:
-                    x, w = np.array([s["features"] for s in train], float), np.array([s["weight"] for s in train], float)
+                if len({s["label"] for s in train}) == 2:
                     about = dict.fromkeys(names) | {"home_id": one.home_id, "actuator": one.actuator, "feature_names": one.feature_names}
-                    rows += [about | {"classifier_name": c} | _fit(c, x, y, w, seed) for c in classifiers]
+                    rows += [about | {"classifier_name": c} | _try_fit(c, train, seed) for c in classifiers]
             yield pd.DataFrame(rows, columns=names)
 
     return inputs.repartition(*KEY).mapInPandas(fit, MODEL_SCHEMA)
@@ -216,7 +231,7 @@ def fit_models(inputs: DataFrame, classifiers: tuple[str, ...] = CLASSIFIERS, se
 
 def score_rows(models: DataFrame, inputs: DataFrame, only_test: bool = True) -> DataFrame:
     """Score the samples of each actuator with each of its models."""
-    return score_samples(models.join(inputs.select(*KEY, "samples"), KEY), only_test)
+    return score_samples(models.where("failure is null").join(inputs.select(*KEY, "samples"), KEY), only_test)
 
 
 def predict(models: DataFrame, live: DataFrame) -> DataFrame:
@@ -233,7 +248,7 @@ def predict(models: DataFrame, live: DataFrame) -> DataFrame:
         none = F.lit(0).alias("label"), F.lit("test").alias("split")
         return F.struct(event["event_id"].alias("state_id"), *none, values.alias("features"))
 
-    joined = models.join(hours, "home_id").withColumn("samples", F.transform("events", sample)).drop("events", "hour")
+    joined = models.where("failure is null").join(hours, "home_id").withColumn("samples", F.transform("events", sample)).drop("events", "hour")
     return score_samples(joined).select(
         F.col("state_id").alias("event_id"), *KEY, "classifier_name", "score", "prediction"
     )
@@ -263,7 +278,7 @@ def score_samples(rows: DataFrame, only_test: bool = True) -> DataFrame:
 
 def tree_nodes(models: DataFrame) -> DataFrame:
     """Every node of each decision tree, its split named by the actuator's features."""
-    trees = models.where(F.col("classifier_name") == "DecisionTreeClassifier")
+    trees = models.where((F.col("classifier_name") == "DecisionTreeClassifier") & F.col("failure").isNull())
     nodes = trees.select(*KEY, "feature_names", F.explode("nodes").alias("n"))
     leaf = F.col("n.feature") < 0
     return nodes.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions.states import is_missing
+from hearth.functions.states import is_missing, utc_date
 from hearth.operators.feed import listed_events
 
 
@@ -32,7 +32,7 @@ def extract_routines(events: DataFrame, attributed: DataFrame, catalog: DataFram
     delay = F.col("at") - F.unix_micros("t")
     routine = ["home_id", "sensor", "sensor_state", "actuator", "actuator_state"]
     followed = triggers.join(near, ["home_id", "span"]).where((delay > 0) & (delay <= span)).groupBy(*routine).agg(
-        F.count_distinct("event_id").alias("followed"), F.count_distinct(F.to_date("t")).alias("days")
+        F.count_distinct("event_id").alias("followed"), F.count_distinct(utc_date(F.col("t"))).alias("days")
     )
     totals = triggers.groupBy("home_id", "sensor", "sensor_state").agg(F.count("*").alias("triggers"))
     return followed.join(totals, ["home_id", "sensor", "sensor_state"]).select(

@@ -81,12 +81,6 @@ def decide_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return _Inputs(spark, data_dir).decisions()
 
 
-def decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _Inputs(spark, data_dir)
-    attributed, _ = i.guards()
-    return FD.decision_log(i.decisions(), attributed)
-
-
 def extract_routines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor changes that people follow by switching the same device by hand."""
     i = _Inputs(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import evaluation as E
+from hearth.plans.home_stores import Stores
 from hearth.sources.tables import Tables
 
 
@@ -42,7 +43,8 @@ def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.metrics_table(E.evaluate_scores(_scores(spark, data_dir)))
+    """The metrics row of every model, stored and read back."""
+    return Stores(spark, data_dir).score_metrics.replace(E.metrics_table(E.evaluate_scores(_scores(spark, data_dir))))
 
 
 def _board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def _board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _board(spark, data_dir)
+    """The leaderboard, published as JSON records and read back."""
+    return Stores(spark, data_dir).score_leaderboard.replace(_board(spark, data_dir))
 
 
 def set_enabled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,8 @@ def enabled_actuators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    board = _board(spark, data_dir)
+    metrics_table(spark, data_dir)
+    board = leaderboard(spark, data_dir)
     toggled = E.set_enabled(board, Tables(spark, data_dir).model_overrides).select(
         *E.ACTUATOR, "enabled"
     )

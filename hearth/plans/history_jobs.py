@@ -6,17 +6,14 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.states import local_hour_of_iso, parse_iso_instant
+from hearth.functions.states import local_hour_of_iso, parse_iso_instant, utc_date
 from hearth.operators import history as H
 from hearth.operators import matrix as M
 from hearth.operators import training as TR
-from hearth.session import run_dir
-from hearth.sources import stores as ST
+from hearth.plans.home_stores import Stores
 from hearth.sources.tables import Tables
 
 
@@ -24,36 +21,46 @@ def _catalog(t: Tables) -> DataFrame:
     return H.device_catalog(t.home_options)
 
 
-def history_of(t: Tables, out: str | None = None) -> DataFrame:
-    """Extract the devices' history, store it by date under ``out`` and read it back.
+RECORDER = ("states", "states_meta", "home_options")
 
-    Everything built on the history reads the store, not the recorder tables.
-    """
-    store = os.path.join(out or run_dir(t.spark, "history"), "history")
-    ST.write_history(H.load_history(t.states, t.states_meta, _catalog(t)), store)
-    return ST.read_history(t.spark, store)
+
+def extracted(t: Tables) -> DataFrame:
+    """The history of all devices, straight from the recorder tables."""
+    return H.load_history(t.states, t.states_meta, _catalog(t))
+
+
+def store_history(t: Tables) -> DataFrame:
+    """Extract the history into its store, in place of the earlier one, and read it back."""
+    stores = Stores(t.spark, t.data_dir)
+    rows = extracted(t).withColumn("event_date", utc_date(F.col("ts")))
+    return stores.history.replace(rows, stores.input_version(*RECORDER)).drop("event_date")
 
 
-def features_of(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """The training table and its vocabulary, stored together and read back.
+def features_of(t: Tables, rebuild: bool = False, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The stored training table and its vocabulary; they are built if the recorder tables have changed.
 
     Beside them lie two reports: the checks of each home's inputs, and the listed
-    devices that have no history.
+    devices that have no history. With ``strict``, a failed check fails the run.
     """
-    out, catalog = run_dir(t.spark, "features"), _catalog(t)
-    history = history_of(t, out)
-    prepared = TR.prepared_history(history, catalog)
-    H.validate_features(prepared).write.parquet(os.path.join(out, "validation"))
-    silent = catalog.join(history.select("home_id", "entity_id").distinct(), ["home_id", "entity_id"], "left_anti")
-    silent.write.parquet(os.path.join(out, "devices_without_history"))
-    cells = TR.training_cells(prepared).checkpoint()
-    store = os.path.join(out, "features")
-    ST.write_features(TR.assemble_training_rows(cells), TR.fit_vocabulary(cells), store)
-    return ST.read_features(t.spark, store)
+    stores, catalog = Stores(t.spark, t.data_dir), _catalog(t)
+    version = stores.input_version(*RECORDER)
+    if rebuild or stores.vocabulary.run() != version:
+        stored = stores.history.run() == version
+        history = stores.history.read().drop("event_date") if stored else store_history(t)
+        prepared = TR.prepared_history(history, catalog)
+        checks = stores.checks.replace(H.validate_features(prepared), version)
+        if strict:
+            H.require_valid(checks)
+        known = history.select("home_id", "entity_id").distinct()
+        stores.silent_devices.replace(catalog.join(known, ["home_id", "entity_id"], "left_anti"), version)
+        cells = TR.training_cells(prepared).checkpoint()
+        stores.training.replace(TR.assemble_training_rows(cells), version)
+        stores.vocabulary.replace(TR.fit_vocabulary(cells), version)
+    return stores.training.read(), stores.vocabulary.read()
 
 
 def prepared_of(t: Tables) -> DataFrame:
-    return TR.prepared_history(history_of(t), _catalog(t))
+    return TR.prepared_history(extracted(t), _catalog(t))
 
 
 def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +106,12 @@ def cap_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history_of(Tables(spark, data_dir))
+    """The devices' history, extracted anew and stored by date."""
+    return store_history(Tables(spark, data_dir))
 
 
 def order_history(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    return H.order_history(history_of(Tables(spark, data_dir)), limit=limit)
+    return H.order_history(extracted(Tables(spark, data_dir)), limit=limit)
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +146,10 @@ def compact_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.compact_types(numeric)
 
 
-def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.validate_features(prepared_of(Tables(spark, data_dir)))
+def validate_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Checks of each home's training inputs; with ``strict``, a failed one fails the run."""
+    checks = H.validate_features(prepared_of(Tables(spark, data_dir)))
+    return H.require_valid(checks.checkpoint()) if strict else checks
 
 
 def pivot_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +175,8 @@ def events_of(t: Tables) -> DataFrame:
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features_of(Tables(spark, data_dir))[0]
+    """One row per actuator event with all devices' states, stored with its vocabulary."""
+    return features_of(Tables(spark, data_dir), rebuild=True)[0]
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from hearth.operators import evaluation as E
 from hearth.operators import history as H
 from hearth.operators import learning as L
 from hearth.operators import training as TR
-from hearth.operators.feed import feed_events
-from hearth.operators.live import live_features
+from hearth.operators.live import encode_states
 from hearth.plans.history_jobs import features_of
-from hearth.session import run_dir
-from hearth.sources import stores as ST
+from hearth.plans.home_stores import Stores
 from hearth.sources.tables import Tables
+from hearth.streaming import jobs as SJ
+from hearth.streaming.runner import table_glob
 
 
 def prepare(training: DataFrame, vocab: DataFrame, catalog: DataFrame, seed: int = 42) -> DataFrame:
@@ -25,19 +27,19 @@ def prepare(training: DataFrame, vocab: DataFrame, catalog: DataFrame, seed: int
     return L.model_inputs(training, vocab, split, weights).checkpoint()
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Devices with history in homes that can train, the training table and the vocabulary."""
-    t = Tables(spark, data_dir)
+def _inputs(t: Tables, rebuild: bool = False) -> DataFrame:
+    """Model inputs from the stored features, for devices with history in homes that can train."""
+    training, vocab = features_of(t, rebuild)
     catalog = H.device_catalog(t.home_options)
-    usable = H.prune_catalog(catalog, H.reconcile_devices(t.states, t.states_meta, catalog))
-    return usable.checkpoint(), *features_of(t)
+    silent = Stores(t.spark, t.data_dir).silent_devices.read().select("home_id", "entity_id")
+    heard = catalog.join(silent, ["home_id", "entity_id"], "left_anti")
+    both = heard.groupBy("home_id").agg(F.count_distinct("role").alias("roles")).where("roles = 2")
+    return prepare(training, vocab, heard.join(both, "home_id", "left_semi"))
 
 
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    out = run_dir(spark, name)
-    catalog, training, vocab = _inputs(spark, data_dir)
-    inputs = prepare(training, vocab, catalog)
-    return ST.store_models(L.fit_models(inputs, (name,)), out), inputs
+    inputs = _inputs(Tables(spark, data_dir))
+    return L.fit_models(inputs, (name,)).checkpoint(), inputs
 
 
 def _hold_out_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,62 +72,83 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.tree_nodes(_fit_one(spark, data_dir, "DecisionTreeClassifier")[0])
 
 
-def train_and_publish(inputs: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fit all classifiers, evaluate them on the hold-out, and store models, metrics and leaderboard.
+def train_and_publish(inputs: DataFrame, stores: Stores, homes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit and evaluate all classifiers; put models, metrics and leaderboard of ``homes`` in place of the earlier ones.
 
-    Returns the metrics, the leaderboard and the stored models with ``is_champion``.
+    What an actuator of these homes had from an earlier run is withdrawn, also if
+    it can't train any more. Other homes keep theirs. Returns the metrics and the
+    leaderboard of this run.
     """
+    run = uuid.uuid4().hex
     fitted = L.fit_models(inputs).checkpoint()
     evaluated = E.evaluate_scores(L.score_rows(fitted, inputs).drop("prediction")).checkpoint()
     metrics = E.metrics_table(evaluated)
     board = E.leaderboard(metrics, flags=evaluated)
     champions = evaluated.where(F.col("is_champion")).select(*E.MODEL, F.lit(True).alias("is_champion"))
     models = fitted.join(champions, E.MODEL, "left").fillna(False, ["is_champion"])
-    ST.write_metrics(metrics, board, out)
-    return metrics, board, ST.store_models(models, out)
+    for store, rows in ((stores.models, models), (stores.metrics, metrics), (stores.leaderboard, board)):
+        kept = store.read().join(homes.select("home_id"), "home_id", "left_anti")
+        store.replace(kept.unionByName(rows), run)
+    return metrics, board
 
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of four classifiers per trainable actuator, which are stored with their champions."""
-    out = run_dir(spark, "train_models")
-    catalog, training, vocab = _inputs(spark, data_dir)
-    return train_and_publish(prepare(training, vocab, catalog), out)[0]
+    t = Tables(spark, data_dir)
+    return train_and_publish(_inputs(t), Stores(spark, data_dir), t.home_options)[0]
 
 
 def train_from_recorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorder tables to history store, feature store, models and the published leaderboard."""
-    out = run_dir(spark, "train_from_recorder")
-    catalog, training, vocab = _inputs(spark, data_dir)
-    return train_and_publish(prepare(training, vocab, catalog), out)[1].select(
+    t = Tables(spark, data_dir)
+    return train_and_publish(_inputs(t, rebuild=True), Stores(spark, data_dir), t.home_options)[1].select(
         "home_id", "actuator", "classifier_name", "precision", "recall", "best_optimizer", "model_enabled", "champion"
     )
 
 
 def retrain_from_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit from the stored training table, for homes with autotrain on; each run has its own models."""
-    out = run_dir(spark, "retrain_from_feature_store")
-    catalog, training, vocab = _inputs(spark, data_dir)
-    auto = Tables(spark, data_dir).home_options.where(F.col("autotrain")).select("home_id")
-    return train_and_publish(prepare(training.join(auto, "home_id", "left_semi"), vocab, catalog), f"{out}/run")[0]
+    """Refit from the stored training table, for homes with autotrain on."""
+    t = Tables(spark, data_dir)
+    auto = t.home_options.where(F.col("autotrain"))
+    inputs = _inputs(t).join(auto.select("home_id"), "home_id", "left_semi")
+    return train_and_publish(inputs, Stores(spark, data_dir), auto)[0]
+
+
+def stored_models(t: Tables) -> DataFrame:
+    """The models of the last training run; the first call trains them."""
+    stores = Stores(t.spark, t.data_dir)
+    if stores.models.run() is None:
+        train_and_publish(_inputs(t), stores, t.home_options)
+    return stores.models.read()
 
 
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row of an actuator, scored by each of its stored models."""
-    out = run_dir(spark, "score_models")
-    catalog, training, vocab = _inputs(spark, data_dir)
-    inputs = prepare(training, vocab, catalog)
-    models = train_and_publish(inputs, out)[2]
-    return L.score_rows(models, inputs, only_test=False).join(models.select(*E.MODEL, "is_champion"), E.MODEL).select(
+    t = Tables(spark, data_dir)
+    models = stored_models(t)
+    return L.score_rows(models, _inputs(t), only_test=False).join(models.select(*E.MODEL, "is_champion"), E.MODEL).select(
         "home_id", "actuator", "classifier_name", "state_id", "score", "prediction", "is_champion"
     )
 
 
-def predict_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At each live sensor event, the champion's prediction for every enabled actuator of the home."""
+def predict_on_change(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """At each live sensor event, the champion's prediction for every enabled actuator of the home.
+
+    The feed is a stream. Every micro-batch looks up the champions and toggles
+    of that moment, so a retrained model takes over with the next one.
+    """
     t = Tables(spark, data_dir)
-    catalog, training, vocab = _inputs(spark, data_dir)
-    _, board, models = train_and_publish(prepare(training, vocab, catalog), run_dir(spark, "predict_on_change"))
-    enabled = E.enabled_actuators(E.set_enabled(board, t.model_overrides)).where("has_champion")
-    champions = models.where("is_champion").join(enabled, L.KEY, "left_semi")
-    live = live_features(feed_events(t.state_feed), H.device_catalog(t.home_options), vocab)
-    return L.predict(champions, live)
+    stores, catalog = Stores(spark, data_dir), H.device_catalog(t.home_options)
+    stored_models(t)
+
+    def predictions(tracked: DataFrame) -> DataFrame:
+        board = stores.leaderboard.read()
+        enabled = E.enabled_actuators(E.set_enabled(board, t.model_overrides)).where("has_champion")
+        champions = stores.models.read().where("is_champion").join(enabled, L.KEY, "left_semi")
+        return L.predict(champions, encode_states(tracked, catalog, stores.vocabulary.read()))
+
+    return SJ.track_states(
+        spark, table_glob(data_dir, "state_feed"), out_dir, max_files=max_files, then=predictions, schema=L.PREDICTION_SCHEMA
+    )

@@ -7,12 +7,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearth.operators import feed as FD
+from hearth.operators import rules as R
 from hearth.operators.history import device_catalog
 from hearth.plans import stream_jobs as SJ
-from hearth.sources.stores import read_if_written
-from hearth.sources.tables import Tables
+from hearth.plans.home_stores import RULES
+from hearth.sources.stores import Store, read_if_written
+from hearth.sources.tables import SCHEMAS, Tables
 from hearth.streaming import jobs
+from hearth.streaming.keyed import stored_state
 from tests.compare import spark_rows
+from tests.test_guards import at
 
 
 def test_track_states_stream_equals_batch(spark, data_root):
@@ -82,3 +86,77 @@ def test_a_failed_read_is_an_error(spark, tmp_path):
     (broken / "part.parquet").write_text("deliberately not a Parquet file, made up for this test")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_if_written(spark, str(broken), "a long").count()
+
+
+def arrivals(table, folder, order, parts, by):
+    """Write a table as ``parts`` files by time of arrival, which a stream then meets in the given order."""
+    for number, part in enumerate(order):
+        _arrive(table, folder, part, parts, by)
+        for file in (f for f in os.scandir(folder) if f.name.endswith(".parquet") and f.stat().st_mtime > 1e9):
+            os.utime(file, (number + 1e6, number + 1e6))  # streams take files by their time
+
+
+def test_any_cut_and_order_of_files_gives_the_same_states(spark, data_root, tmp_path):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    wanted = spark_rows(FD.track_states(FD.feed_events(t.state_feed)), FD.track_states(FD.feed_events(t.state_feed)).columns)
+    for name, order in (("ordered", (1, 2, 3, 4)), ("mixed", (3, 1, 4, 2, 1))):
+        feed, out = str(tmp_path / name), str(tmp_path / f"{name}_out")
+        arrivals(t.state_feed, feed, order, 4, "received_ts")
+        found = jobs.track_states(spark, feed, out_dir=out, max_files=1)
+        assert spark_rows(found, found.columns) == wanted
+        stored = spark.read.parquet(out + "/result")
+        # Batches write what is final, each event once.
+        assert stored.select("batch_id").distinct().count() >= 2
+        assert 0 < stored.count() == stored.select("event_id").distinct().count()
+
+
+def test_blocks_of_mixed_up_files(spark, data_root, tmp_path):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    catalog = device_catalog(t.home_options)
+    feed, log = str(tmp_path / "feed"), str(tmp_path / "log")
+    arrivals(t.state_feed, feed, (2, 3, 1), 3, "received_ts")
+    arrivals(t.command_log, log, (3, 2, 1), 3, "issued_ts")
+    found = jobs.stream_blocks(spark, feed, log, catalog, max_files=1)
+    _, blocks = FD.guard_blocks(FD.feed_events(t.state_feed), t.command_log, catalog)
+    batch = FD.apply_blocks(t.command_log, blocks)
+    assert spark_rows(found, batch.columns) == spark_rows(batch, batch.columns)
+
+
+def test_idle_actuators_are_forgotten(spark, tmp_path):
+    day = 86_400
+    light, lamp, fan = "light.a", "light.b", "switch.c"
+    catalog = spark.createDataFrame(
+        [(1, e, "actuator", False) for e in (light, lamp, fan)], "home_id long, entity_id string, role string, is_numeric boolean"
+    )
+    sent = [(0, light), (0, lamp), (9 * day, fan)]
+    moved = [(1, light), (9 * day, fan)]  # the command for the lamp still waits for its change
+    commands = [(i, 1, e, "turn_on", at(s)) for i, (s, e) in enumerate(sent)]
+    events = [(i, 1, e, "off", "on", None, at(s)) for i, (s, e) in enumerate(moved)]
+    spark.createDataFrame(commands, SCHEMAS["command_log"]).write.parquet(str(tmp_path / "log"))
+    spark.createDataFrame(events, SCHEMAS["state_feed"]).write.parquet(str(tmp_path / "feed"))
+    out = str(tmp_path / "out")
+    assert jobs.stream_blocks(spark, str(tmp_path / "feed"), str(tmp_path / "log"), catalog, out).count() == 3
+    held = {r.key.entity_id for r in stored_state(spark, out, "held").collect()}
+    assert held == {lamp, fan}
+
+
+def test_decisions_and_lessons_equal_their_batch_forms(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, folder)
+    catalog, events = device_catalog(t.home_options), FD.feed_events(t.state_feed)
+    attributed, blocks = FD.guard_blocks(events, t.command_log, catalog)
+    verdicts = R.verify_rules(R.merge_rules(R.rule_context(t.device_rules)))
+    decided = FD.decide_commands(FD.standin_predictions(events, catalog), events, verdicts, blocks, catalog)
+    log = FD.decision_log(decided, attributed)
+    assert spark_rows(SJ.decision_log(spark, folder), log.columns) == spark_rows(log, log.columns)
+
+    store = Store(spark, str(tmp_path / "rules"), RULES)
+    found = jobs.maintain_rule_store(spark, folder, store, str(tmp_path / "stream"))
+    key = ["home_id", "entity_id", "context", "state"]
+    learned = FD.learn_rules(events, t.command_log, catalog).select(*key)
+    stored = R.merge_rules(R.rule_context(t.device_rules)).withColumnRenamed("context_key", "context").select(*key)
+    assert spark_rows(found, key) == spark_rows(learned.union(stored).distinct(), key)
+    assert found.where("source = 'learned'").count() == learned.distinct().subtract(stored).count() > 0
+    before = store.read().count()
+    again = jobs.maintain_rule_store(spark, folder, store, str(tmp_path / "another_stream"))
+    assert store.read().count() == before and spark_rows(again, again.columns) == spark_rows(found, again.columns)
