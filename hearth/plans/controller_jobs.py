@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.states import utc_date
 from hearth.operators import evaluation as E
 from hearth.operators import feed as FD
 from hearth.operators import live as LV
@@ -13,6 +16,9 @@ from hearth.operators import rules as R
 from hearth.operators.history import device_catalog
 from hearth.plans.history_jobs import features_of
 from hearth.sources.tables import Tables
+from hearth.streaming import jobs as SJ
+from hearth.streaming.folds import Monitor
+from hearth.streaming.keyed import fold_sorted
 
 
 class _Inputs:
@@ -99,3 +105,21 @@ def last_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = E.evaluate_scores(i.tables.holdout_scores)
     board = E.leaderboard(E.metrics_table(ev), flags=ev)
     return FD.last_predictions(board, FD.standin_predictions(i.events, i.catalog))
+
+
+def monitor_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week (from Monday, UTC), how often each stored champion agreed with what people switched by hand."""
+    t = Tables(spark, data_dir)
+    rows = [SJ.event_rows(t.state_feed), SJ.sent_rows(t.command_log), SJ.device_rows(t.home_options), SJ.champion_rows(t.champion_models)]
+    columns = ["home_id", "at", "kind", "id", "body"]
+    judged = fold_sorted(reduce(DataFrame.union, [r.select(*columns) for r in rows]), ["home_id"], Monitor())
+    day = utc_date(F.timestamp_micros("at"))
+    said, did = F.col("prediction") == 1, F.col("label") == 1
+
+    def share(part, whole):
+        return F.when(F.count_if(whole) == 0, 0.0).otherwise(F.count_if(part & whole) / F.count_if(whole))
+
+    return judged.groupBy("home_id", "actuator", F.date_sub(day, F.weekday(day)).alias("week"), "classifier_name").agg(
+        F.count("*").alias("changes"), F.count_if(said == did).alias("agreed"),
+        share(did, said).alias("precision"), share(said, did).alias("recall"),
+    )

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.states import local_hour_of_iso, parse_iso_instant, utc_date
+from hearth.functions.states import epoch_to_timestamp, local_hour_of_iso, parse_iso_instant, utc_date
 from hearth.operators import history as H
 from hearth.operators import matrix as M
+from hearth.operators import outages as O
 from hearth.operators import training as TR
 from hearth.plans.home_stores import Stores
 from hearth.sources.tables import Tables
@@ -213,3 +214,10 @@ def base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def recency_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     weighted = TR.recency_weight(events_of(Tables(spark, data_dir)))
     return weighted.select("state_id", "home_id", "actuator", "recency", "weight")
+
+
+def find_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each configured device was out of service, and how many devices of its home were out with it."""
+    t = Tables(spark, data_dir)
+    rows = H.select_devices(t.states, t.states_meta, _catalog(t)).where("last_updated_ts is not null")
+    return O.with_devices_out(O.device_outages(rows.withColumn("ts", epoch_to_timestamp(F.col("last_updated_ts")))))
