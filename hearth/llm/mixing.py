@@ -119,14 +119,17 @@ def mix(
     tokens = F.greatest(F.lit(1), F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / 4)).cast("long")
     docs = docs.drop("probability", "sampled").withColumn("n_tokens", tokens)
     cells = docs.groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
+    cell = "cell"
+    while cell in docs.columns:
+        cell += "_"
     chosen = probabilities(rake(cells, columns, power, targets=targets), kept).select(
-        F.struct(*columns).alias("cell"), "probability"
+        F.struct(*columns).alias(cell), "probability"
     ).checkpoint()
     if chosen.count() <= SENT_CELLS:
         chosen = F.broadcast(chosen)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
     return (
-        docs.join(chosen, F.struct(*columns).eqNullSafe(F.col("cell")))
-        .drop("cell")
+        docs.join(chosen, F.struct(*columns).eqNullSafe(F.col(cell)))
+        .drop(cell)
         .withColumn("sampled", draw < F.col("probability"))
     )

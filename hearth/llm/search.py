@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -87,23 +88,38 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
     Both tables have ``vec_id`` and ``embedding``; other columns are not read.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine
     of the original vectors in double precision; ties go to the smaller id.
-    Vectors that are null, zero, not finite or of another length than most, and
-    rows without an id, take no part. The axes and the radius are learned from
-    about ``SAMPLE`` vectors; every vector is indexed. A query that finds too
+    Vectors that are null, zero or not finite, and rows without an id, take no
+    part. Vectors only meet those of their own length. The axes and the radius
+    are learned from about ``SAMPLE`` vectors per length; every vector is indexed. A query that finds too
     few codes in a block of rows is compared with the whole block.
     """
     rows = vectors.select("vec_id", "embedding").where(usable("embedding") & F.col("vec_id").isNotNull())
     asked = queries.select("vec_id", "embedding").where(usable("embedding") & F.col("vec_id").isNotNull())
     kinds = dict(rows.dtypes)
     result = f"query_id {kinds['vec_id']}, vec_id {kinds['vec_id']}, score double"
-    usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return vectors.sparkSession.createDataFrame([], f"query_id {kinds['vec_id']}, rank int, vec_id {kinds['vec_id']}, score double")
-    rows, asked = (t.where(F.size("embedding") == usual.n) for t in (rows, asked))
+    width = F.size("embedding")
+    found = [
+        _look_up(rows.where(width == r.n), r["count"], asked.where(width == r.n), neighbours, recall, result)
+        for r in rows.groupBy(width.alias("n")).count().orderBy("n").collect()
+    ]
+    none = vectors.sparkSession.createDataFrame([], result)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        reduce(DataFrame.union, found, none)
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= neighbours)
+        .select("query_id", "rank", "vec_id", "score")
+    )
+
+
+def _look_up(
+    rows: DataFrame, size: int, asked: DataFrame, neighbours: int, recall: float, result: str
+) -> DataFrame:
+    """Each query's best rows in every block of ``size`` rows of one length."""
     sample = bounded_sample(rows, "vec_id", SAMPLE).select("embedding").toArrow()
     coder = fit_coder(unit(matrix(sample.column(0).combine_chunks())), neighbours, recall)
 
-    blocks = max(1, -(-usual["count"] // BLOCK_ROWS))
+    blocks = max(1, -(-size // BLOCK_ROWS))
     chunks = max(1, -(-asked.count() // BLOCK_QUERIES))
 
     def part(count: int) -> Column:
@@ -129,13 +145,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
                 ids, own = members.field("vec_id").to_numpy(), unit(matrix(members.field("embedding")))
                 yield _ranked(ids[asks], own[asks], ids[~asks], own[~asks], coder, neighbours)
 
-    found = tiles.mapInArrow(look_up, result)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= neighbours)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    return tiles.mapInArrow(look_up, result)
 
 
 def _ranked(query_ids, queries, ids, rows, coder: Coder, neighbours: int) -> pa.RecordBatch:

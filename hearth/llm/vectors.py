@@ -9,6 +9,7 @@ products of blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -98,21 +99,24 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     not read. Returns, per row, ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (the smallest id reachable by links) and
     ``kept``, true for one representative of each group. Rows without a label
-    or with an unusable vector link with nothing, as do vectors of another
-    length than most. Equal vectors are compared once and count as linked.
+    or with an unusable vector link with nothing, and vectors only link with
+    those of their own length. Equal vectors are compared once and count as
+    linked.
     """
     valid = usable("embedding") & F.col("label").isNotNull()
     rows = vectors.select("vec_id", "label", F.when(valid, F.col("embedding")).alias("embedding"))
-    lengths = rows.dropna(subset=["embedding"]).groupBy(F.size("embedding").alias("n")).count()
-    usual = lengths.orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return _alone(rows)
+    lengths = sorted(r.n for r in rows.groupBy(F.size("embedding").alias("n")).count().dropna().collect())
+    found = [_near_vectors(rows.where(F.size("embedding") == n), cosine) for n in lengths if n > 0]
+    return reduce(DataFrame.union, found, _alone(rows.where("embedding is null")))
+
+
+def _near_vectors(rows: DataFrame, cosine: float) -> DataFrame:
+    """The same for usable vectors of one length."""
 
     @F.pandas_udf("binary")
     def digest(parts):
         return parts.map(lambda v: None if v is None else xxhash.xxh3_128_digest(np.ascontiguousarray(v) + 0.0))
 
-    rows = rows.withColumn("embedding", F.when(F.size("embedding") == usual.n, F.col("embedding")))
     rows = rows.withColumn("digest", digest("embedding")).checkpoint()
     distinct = (
         rows.dropna(subset=["digest", "vec_id"])

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from hearth.llm import licences, mixing
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -48,6 +50,8 @@ def test_mixture_decides_every_row(odd_docs, no_docs):
     assert len(mixed) == odd_docs.count() and mixed.sampled.notna().all()
     assert mixed[mixed.doc_id == 5].sampled.nunique() == 1
     assert mixing.mix(no_docs, ["source", "lang"]).count() == 0
+    other = mixing.mix(odd_docs.withColumn("cell", F.lit(5)), ["source", "lang"])
+    assert other.where("cell = 5 and sampled").count() == mixed.sampled.sum()
 
 
 def test_mixture_meets_given_shares(spark):

@@ -67,8 +67,10 @@ def _vectors(spark):
     rows = [(i, (centres[i % 30] + rng.normal(scale=0.12, size=8)).tolist(), i % 2, 1) for i in range(600)]
     rows += [(600 + i, rows[i][1], rows[i][2], 1) for i in range(0, 40, 2)]
     nan, inf = float("nan"), float("inf")
-    odd = [None, [], [0.0] * 8, [nan] * 8, [inf] * 8, [None] * 8, [1.0, 2.0]]
+    odd = [None, [], [0.0] * 8, [nan] * 8, [inf] * 8, [None] * 8]
     rows += [(700 + i, v, 0, 1) for i, v in enumerate(odd)] + [(800, rows[0][1], None, 1)]
+    # A second, rarer length.
+    rows += [(900 + i, v.tolist(), i % 2, 1) for i, v in enumerate(rng.normal(size=(60, 3)))]
     return rows, spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, cell int")
 
 
@@ -76,11 +78,12 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_VECTORS", 60)
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", 16)
     rows, table = _vectors(spark)
-    real = [r for r in rows if r[0] < 700]
-    unit = np.array([np.float32(r[1]) for r in real], float)
+    real = [r for r in rows if r[0] < 700 or r[0] >= 900]
+    unit = np.array([np.pad(np.float32(r[1]), (0, 8 - len(r[1]))) for r in real], float)
+    length = np.array([len(r[1]) for r in real])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     label = np.array([r[2] for r in real])
-    near = (unit @ unit.T >= 0.98) & (label[:, None] == label)
+    near = (unit @ unit.T >= 0.98) & (label[:, None] == label) & (length[:, None] == length)
     np.fill_diagonal(near, False)
     ids = [r[0] for r in real]
     groups = smallest_reachable([r[0] for r in rows], [(ids[a], ids[b]) for a, b in zip(*np.nonzero(near), strict=True)])
@@ -93,10 +96,10 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
 def test_search_recall_and_order(spark):
     rows, table = _vectors(spark)
     found = search.nearest(table, table.where("vec_id % 10 = 0")).toPandas()
-    real = {r[0]: np.array(np.float32(r[1]), float) for r in rows if r[0] < 700 or r[0] == 800}
+    real = {r[0]: np.array(np.float32(r[1]), float) for r in rows if r[0] < 700 or r[0] >= 800}
     hits = total = 0
     for query in (i for i in real if i % 10 == 0):
-        cosine = {i: v @ real[query] / np.linalg.norm(v) / np.linalg.norm(real[query]) for i, v in real.items() if i != query}
+        cosine = {i: v @ real[query] / np.linalg.norm(v) / np.linalg.norm(real[query]) for i, v in real.items() if i != query and len(v) == len(real[query])}
         best = sorted(cosine.values(), reverse=True)[:5]
         own = found[found.query_id == query].sort_values("rank")
         assert own["rank"].tolist() == [1, 2, 3, 4, 5] and query not in set(own.vec_id)
