@@ -9,10 +9,16 @@ from hearth.llm import jaccard, queries
 from hearth.session import run_dir
 
 
+def with_row(docs: DataFrame, *read: str) -> DataFrame:
+    """The columns that a stage reads, and the whole row beside them, so that a stage's own columns replace none."""
+    return docs.select(*read, F.struct(*docs.columns).alias("whole_row"))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects."""
-    scored = queries.score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(F.col("score") < queries.TOXIC).select(*docs.columns)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = queries.score_toxicity(with_row(docs, "doc_id", "text"), labels)
+    return scored.where(F.col("score") < queries.TOXIC).select("whole_row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents to flatter shares of source, language and kind of text."""
-    return queries.mix_documents(docs).where("sampled").select(*docs.columns)
+    mixed = queries.mix_documents(with_row(docs, "doc_id", "text", "source", "lang"))
+    return mixed.where("sampled").select("whole_row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
