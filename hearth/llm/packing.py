@@ -49,9 +49,9 @@ def repair(bins: np.ndarray, lengths: np.ndarray, capacity: int, order: np.ndarr
 
 
 def fitness(bins: np.ndarray, lengths: np.ndarray, capacity: int) -> float:
-    """Mean squared fill: fewer sequences and fuller ones both raise it."""
+    """Fewer sequences are always better; of as many, those with the higher mean squared fill."""
     load = np.bincount(bins, lengths)
-    return float(np.mean((load / capacity) ** 2))
+    return float(np.mean((load / capacity) ** 2)) - len(load)
 
 
 def cross(one: np.ndarray, other: np.ndarray, lengths: np.ndarray, capacity: int, rng) -> np.ndarray:

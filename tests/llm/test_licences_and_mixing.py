@@ -32,6 +32,20 @@ def test_base_phrases_equal_plain_search(spark, odd_docs, no_docs):
     assert licences.scan_licences(no_docs).count() == 0
 
 
+def test_passages_are_known_by_the_places_of_their_words(spark):
+    wording = [p.text for p in licences.PASSAGES]
+    mit = " ".join(wording[1:3])  # without its first paragraph
+    shuffled = mit.split()
+    random.Random(1).shuffle(shuffled)
+    changed = mit.replace("AUTHORS OR COPYRIGHT HOLDERS", "University")  # fewer words in between
+    lacking = wording[2].replace("WITHOUT WARRANTY", "WITH WARRANTY")
+    texts = ["x " * 50 + mit, " ".join(shuffled), "# " + changed.replace("\n", "\n# "), lacking, *wording]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    labels = [set(filter(None, r.labels.split(","))) for r in found.orderBy("doc_id").collect()]
+    assert labels[:4] == [{"mit"}, set(), {"mit"}, set()]
+    assert all(p.label in own for p, own in zip(licences.PASSAGES, labels[4:], strict=True))
+
+
 def test_raking_meets_all_targets(spark):
     rows = [("a", "x", 100), ("a", "y", 900), ("b", "x", 300), ("b", "y", 50), (None, "y", 20)]
     cells = spark.createDataFrame(rows, "source string, lang string, tokens long")

@@ -80,3 +80,9 @@ def test_crossing_keeps_every_piece_once():
     one, other = packing.repair(empty, lengths, 100, order), packing.repair(empty, lengths, 100, rng.permutation(200))
     child = packing.cross(one, other, lengths, 100, rng)
     assert child.min() == 0 and np.bincount(child, lengths).max() <= 100
+
+
+def test_fewer_sequences_are_fitter():
+    """Ten sequences at 70% beat six full ones and five at 20%."""
+    even, uneven = np.full(10, 70), np.array([100] * 6 + [20] * 5)
+    assert packing.fitness(np.arange(10), even, 100) > packing.fitness(np.arange(11), uneven, 100)
