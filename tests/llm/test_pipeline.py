@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 
 #: Columns that stages use for themselves.
-OWN = ["score", "kind", "n_tokens", "probability", "sampled", "cell", "whole_row"]
+OWN = ["score", "kind", "n_tokens", "probability", "sampled", "cell"]
 
 
 def test_stages_keep_the_columns_of_documents(spark, odd_docs, no_docs, tmp_path):
