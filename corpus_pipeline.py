@@ -9,16 +9,23 @@ from hearth.llm import jaccard, queries
 from hearth.session import run_dir
 
 
-def with_row(docs: DataFrame, *read: str) -> DataFrame:
-    """The columns that a stage reads, and the whole row beside them, so that a stage's own columns replace none."""
-    return docs.select(*read, F.struct(*docs.columns).alias("whole_row"))
+READ = ("doc_id", "text", "source", "lang")
+
+
+def set_apart(docs: DataFrame) -> DataFrame:
+    """Rename the columns that no stage reads, so that those which a stage adds replace none."""
+    return docs.withColumnsRenamed({c: f"theirs_{c}" for c in docs.columns if c not in READ})
+
+
+def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return found.select(*[F.col(c if c in READ else f"theirs_{c}").alias(c) for c in docs.columns])
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = queries.score_toxicity(with_row(docs, "doc_id", "text"), labels)
-    return scored.where(F.col("score") < queries.TOXIC).select("whole_row.*")
+    scored = queries.score_toxicity(set_apart(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return restored(scored.where(F.col("score") < queries.TOXIC), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents to flatter shares of source, language and kind of text."""
-    mixed = queries.mix_documents(with_row(docs, "doc_id", "text", "source", "lang"))
-    return mixed.where("sampled").select("whole_row.*")
+    return restored(queries.mix_documents(set_apart(docs)).where("sampled"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
