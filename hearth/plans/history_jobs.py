@@ -13,6 +13,7 @@ from hearth.functions.states import epoch_to_timestamp, local_hour_of_iso, parse
 from hearth.operators import history as H
 from hearth.operators import matrix as M
 from hearth.operators import outages as O
+from hearth.operators import suggestions as SG
 from hearth.operators import training as TR
 from hearth.plans.home_stores import Stores
 from hearth.sources.tables import Tables
@@ -221,3 +222,9 @@ def find_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = H.select_devices(t.states, t.states_meta, _catalog(t)).where("last_updated_ts is not null")
     return O.with_devices_out(O.device_outages(rows.withColumn("ts", epoch_to_timestamp(F.col("last_updated_ts")))))
+
+
+def suggest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each device of a home, configured or not, separates an actuator's on from its off."""
+    t = Tables(spark, data_dir)
+    return SG.suggest_sensors(H.resolve_entities(H.drop_unavailable(t.states), t.states_meta), _catalog(t))

@@ -285,3 +285,39 @@ BASE_RATE_SQL = "WITH" + _SPLIT + """
 SELECT home_id, actuator, count(*) AS train_rows, CAST(sum(label) AS BIGINT) AS positives,
        sum(label) / count(*) AS base_rate
 FROM split WHERE split = 'train' GROUP BY ALL"""
+
+# Every device's state just before each on or off of a listed actuator, then the
+# best single question about it: one state against all others, or a reading up to some value.
+SUGGEST_SENSORS_SQL = "WITH" + _CATALOG + """,
+r AS (
+  SELECT s.state_id, s.home_id, m.entity_id, s.state
+  FROM states s JOIN states_meta m ON s.metadata_id = m.metadata_id
+  WHERE s.state IS NOT NULL AND s.state <> 'unavailable'),
+e AS (
+  SELECT r.home_id, r.entity_id AS actuator, r.state_id, r.state = 'on' AS is_on
+  FROM r JOIN listed l ON l.home_id = r.home_id AND l.entity_id = r.entity_id
+  WHERE l.is_actuator AND r.state IN ('on', 'off')),
+d AS (SELECT DISTINCT home_id, entity_id, ends_with(entity_id, '_lux') AS is_reading FROM r),
+p AS (SELECT e.*, d.entity_id, d.is_reading FROM e JOIN d ON d.home_id = e.home_id AND d.entity_id <> e.actuator),
+seen AS (
+  SELECT p.*, r.state FROM p ASOF LEFT JOIN r
+  ON p.home_id = r.home_id AND p.entity_id = r.entity_id AND p.state_id > r.state_id),
+v AS (
+  SELECT home_id, actuator, entity_id, is_reading, count(*) AS n, count(*) FILTER (WHERE is_on) AS k,
+         CASE WHEN NOT is_reading THEN CASE WHEN state IS NULL OR state IN ('', 'unknown') THEN 'off' ELSE state END END AS text,
+         CASE WHEN is_reading THEN coalesce(""" + _DECIMAL.format(x="state") + """, 0) END AS reading
+  FROM seen GROUP BY ALL),
+g AS (
+  SELECT a.home_id, a.actuator, a.entity_id, a.text, a.reading,
+         sum(b.n) FILTER (WHERE b.text = a.text OR b.reading <= a.reading)::DOUBLE AS n,
+         sum(b.k) FILTER (WHERE b.text = a.text OR b.reading <= a.reading)::DOUBLE AS k,
+         sum(b.n)::DOUBLE AS total, sum(b.k)::DOUBLE AS ons
+  FROM v a JOIN v b ON a.home_id = b.home_id AND a.actuator = b.actuator AND a.entity_id = b.entity_id
+  GROUP BY ALL)
+SELECT g.home_id, g.actuator, g.entity_id, bool_or(l.entity_id IS NOT NULL) AS configured,
+       CAST(max(total) AS BIGINT) AS events,
+       round(greatest(max(CASE WHEN n < total THEN 2 * ons / total * (1 - ons / total)
+         - n / total * 2 * k / n * (1 - k / n)
+         - (total - n) / total * 2 * (ons - k) / (total - n) * (1 - (ons - k) / (total - n)) ELSE 0 END), 0), 9) AS gain
+FROM g LEFT JOIN listed l ON l.home_id = g.home_id AND l.entity_id = g.entity_id
+GROUP BY g.home_id, g.actuator, g.entity_id"""

@@ -33,6 +33,7 @@ CASES = [
     ("random_split", S.RANDOM_SPLIT_SQL),
     ("base_rate", S.BASE_RATE_SQL),
     ("recency_weight", S.RECENCY_WEIGHT_SQL),
+    ("suggest_sensors", S.SUGGEST_SENSORS_SQL),
 ]
 
 
