@@ -2,227 +2,363 @@
 
 Every word is a context with a restaurant of its own: its customers are the
 words that followed it, and every table they open sends one customer to the
-parent, which all contexts share and where each dish has one table. Counts and
-totals are tables keyed by hashes, so they grow with the texts. Gibbs sweeps
+parent, which all contexts share and where each dish has one table. Gibbs sweeps
 seat all customers anew; texts are scored by the predictive probability
 averaged over the last seatings, each taken with its own totals.
+
+Texts are cut into parts of a few megabytes, kept as packed arrays. A part asks
+for totals of its pairs and words: they are added up by ranges of hashes, and
+each part gets the totals of what it asked for. So a frequent word costs one
+entry per part, and nothing is sent once per token. The tables of a pair are drawn
+by its hash, so every part that has the pair sees the same seating.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from hearth.llm.ragged import byte_slices, split_words
 
 #: Stands for the start of a text as a context and for its end as a dish.
 EDGE = 0
-#: Tokens of a partition in which texts meet the scores of their pairs.
+#: Tokens for which there is one range of hashes.
 BUCKET_TOKENS = 1_500_000
-#: Texts are taken in slices of this size, which bounds what a task holds per word.
-SLICE_BYTES = 2 << 20
+#: Texts are taken in parts of this size, which bounds what a task holds per word.
+SLICE_BYTES = 8 << 20
 BURN_IN = 3
 SEATINGS = 4
 STRENGTH = 5.0
+#: From so many expected new tables on, their number is drawn from the normal distribution.
+MANY_TABLES = 30
 
+#: Packed arrays on their way to a ``part`` of the texts or a range of hashes, from ``source``.
+PACKED = "part long, kind int, source long, stats array<long>, data binary"
+PACKED_ARROW = pa.schema(
+    [("part", pa.int64()), ("kind", pa.int32()), ("source", pa.int64()), ("stats", pa.list_(pa.int64())), ("data", pa.binary())]
+)
+TEXTS, PAIRS, WORDS = 0, 1, 2
 
-@dataclass
-class Model:
-    """Totals of all training tokens and the discount of every restaurant."""
 
-    tokens: int
-    types: int
-    discount: float
+def _pack(part: int, source: int, stats: list[int], content: object) -> dict:
+    data = zstandard.compress(pickle.dumps(content, 5), 1)
+    return {"part": part, "kind": TEXTS, "source": source, "stats": stats, "data": data}
 
-    def parent(self, served: Column, customers: int) -> Column:
-        """Probability of a dish served at so many tables of all ``customers`` tables; its own parent is uniform."""
-        spread = (STRENGTH + self.discount * self.types) / (self.types + 1)
-        return (F.greatest(served - self.discount, F.lit(0.0)) + spread) / (customers + STRENGTH)
 
-    def opening(self, tables: Column, parent: Column) -> Column:
-        """Weight of a new table for a dish in a context that has ``tables``."""
-        return (STRENGTH + self.discount * tables) * parent
+def _unpack(rows: pa.Table | pa.RecordBatch, kind: int = TEXTS) -> list[tuple[int, object]]:
+    """Sources and contents of one kind, by source."""
+    chosen = [r for r in rows.select(["kind", "source", "data"]).to_pylist() if r["kind"] == kind]
+    return [(r["source"], pickle.loads(zstandard.decompress(r["data"]))) for r in sorted(chosen, key=lambda r: r["source"])]
+
+
+def _totals(rows: pa.Table, kind: int) -> list[np.ndarray]:
+    """The totals a part asked for, in the order of its hashes."""
+    return [np.concatenate(column) for column in zip(*(content for _, content in _unpack(rows, kind)), strict=True)]
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
+
+
+def _pair_hash(context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+    return _mix(_mix(context) + dish)
+
 
+def _binomial(trials: np.ndarray, chance: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Successes among ``trials``, told by two uniform numbers each."""
+    mean = trials * chance
+    normal = np.sqrt(-2 * np.log1p(-u)) * np.cos(2 * np.pi * v)
+    drawn = np.rint(mean + np.sqrt(mean * (1 - chance)) * normal).clip(0, trials)
+    left = np.flatnonzero(mean < MANY_TABLES)
+    drawn[left] = 0
+    mass = (1 - chance[left]) ** trials[left]
+    below, k = mass.copy(), 0
+    while len(left):
+        more = (u[left] > below) & (k < trials[left])
+        left, mass, below = left[more], mass[more], below[more]
+        k += 1
+        mass = mass * (trials[left] - k + 1) / k * chance[left] / (1 - chance[left])
+        below = below + mass
+        drawn[left] = k
+    return drawn
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng) -> np.ndarray:
-    """Tables at which the customers of each dish sit when seated anew.
+
+def seat(customers: np.ndarray, opening: np.ndarray, discount: float, pairs: np.ndarray, sweep: int) -> np.ndarray:
+    """Tables at which the customers of each of ``pairs`` sit when seated anew.
 
     ``opening`` is the weight of a new table. Customers come one by one at
     first and later in groups that double, within which the odds stand still.
     """
-    tables, seated = np.ones(len(customers)), np.ones(len(customers), np.int64)
-    open_dishes = np.flatnonzero(customers > 1)
-    while len(open_dishes):
-        n, t, a = seated[open_dishes], tables[open_dishes], opening[open_dishes]
-        group = np.minimum(np.maximum(n // 8, 1), customers[open_dishes] - n)
-        tables[open_dishes] = t + rng.binomial(group, a / (a + n - discount * t))
-        seated[open_dishes] = n + group
-        open_dishes = open_dishes[seated[open_dishes] < customers[open_dishes]]
+    tables, seated = np.minimum(customers, 1).astype(float), np.ones(len(customers), np.int64)
+    open_pairs, step = np.flatnonzero(customers > 1), 0
+    while len(open_pairs):
+        n, t, a = seated[open_pairs], tables[open_pairs], opening[open_pairs]
+        group = np.minimum(np.maximum(n // 8, 1), customers[open_pairs] - n)
+        draws = [_mix(pairs[open_pairs] + np.uint64((sweep << 32) + 2 * step + i)) / 2.0**64 for i in (1, 2)]
+        u, v = (np.minimum(d, 1 - 2.0**-53) for d in draws)
+        tables[open_pairs] = t + _binomial(group, a / (a + n - discount * t), u, v)
+        seated[open_pairs] = n + group
+        open_pairs, step = open_pairs[seated[open_pairs] < customers[open_pairs]], step + 1
     return tables
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Pair, context, dish and text of every token; each text ends with one more token."""
-    words = split_words(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(words.offsets) + 1)
-    ends = words.offsets[1:] + np.arange(len(texts))
-    dish = np.full(len(text), EDGE, np.uint64)
-    inner = np.ones(len(text), bool)
-    inner[ends] = False
-    dish[inner] = words.hashes()
-    context = np.concatenate([[np.uint64(EDGE)], dish[:-1]])
-    mixed = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    pair = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + dish
-    return pair.view(np.int64), context.view(np.int64), dish.view(np.int64), text
+@dataclass
+class Model:
+    """Discount of every restaurant, and how many different words were learned."""
+
+    discount: float
+    types: int
+
+    def opening(self, context_tables: np.ndarray, dish_tables: np.ndarray, everywhere: int) -> np.ndarray:
+        """Weight of a new table for a dish in a context; the parent's own parent is uniform."""
+        spread = (STRENGTH + self.discount * self.types) / (self.types + 1)
+        parent = (np.maximum(dish_tables - self.discount, 0) + spread) / (everywhere + STRENGTH)
+        return (STRENGTH + self.discount * context_tables) * parent
+
+
+@dataclass
+class Texts:
+    """Tokens of a part: the place of each among ``words``, the sorted hashes of all its words. Each text ends with EDGE."""
+
+    words: np.ndarray
+    tokens: np.ndarray
+    lengths: np.ndarray
+    held_out: np.ndarray
+    ids: pa.Array
+
+    def pairs(self) -> tuple[np.ndarray, ...]:
+        """Hash, context, dish and learned customers of each different pair, by hash; and the pair of every token."""
+        context = np.concatenate([[0], self.tokens[:-1]]).astype(np.int64)
+        pair, place = np.unique(context * len(self.words) + self.tokens, return_inverse=True)
+        context, dish = np.divmod(pair, len(self.words))
+        hashes = _pair_hash(self.words[context], self.words[dish])
+        order = np.argsort(hashes)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        place = rank[place]
+        learned = np.bincount(place, np.repeat(~self.held_out, self.lengths), len(order)).astype(np.int64)
+        return hashes[order], context[order], dish[order], learned, place
+
+
+@dataclass
+class Seats:
+    """Pairs that a part seats for all parts, and what pairs with one customer add to the tables of its words."""
+
+    words: np.ndarray
+    customers: np.ndarray
+    single_dish: np.ndarray
+    single_context: np.ndarray
+    context: np.ndarray
+    dish: np.ndarray
+    shared: np.ndarray
 
+    def ask(self, tables: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Hashes of the words, with their tables as dishes and as contexts, and their customers."""
+        dish, context = (np.bincount(of, tables, len(self.words)) for of in (self.dish, self.context))
+        return self.words, self.single_dish + dish.astype(np.int64), self.single_context + context.astype(np.int64), self.customers
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """Every ``pair`` of a ``context`` and a ``dish`` in the texts, and its ``customers``: how often those not held out have it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(docs: DataFrame) -> DataFrame:
+    """Parts of the texts, each with the number of its learned tokens."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, texts in byte_slices(batch.column("text"), SLICE_BYTES):
-                held = batch.column("held_out").slice(start, len(texts)).to_numpy(zero_copy_only=False)
-                pair, context, dish, text = _tokens(texts)
-                pair, first, place = np.unique(pair, return_index=True, return_inverse=True)
-                customers = np.bincount(place, ~held[text].astype(bool), len(pair)).astype(np.int64)
-                columns = [pair, context[first], dish[first], customers]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "context", "dish", "customers"])
-
-    found = docs.select("text", "held_out").mapInArrow(count, "pair long, context long, dish long, customers long")
-    return found.groupBy("pair").agg(
-        F.min("context").alias("context"), F.min("dish").alias("dish"), F.sum("customers").alias("customers")
-    )
-
-
-def _totals(known: DataFrame, shared: DataFrame, key: str, tables: list[str]) -> DataFrame:
-    """``known`` with the tables of each context or dish: those of single customers and those of ``shared``."""
-    added = shared.groupBy(key).agg(*[F.sum(t).alias(t) for t in tables])
-    all_tables = [(F.col("single") + F.coalesce(F.col(t), F.lit(0))).alias(f"{key}_{t}") for t in tables]
-    return known.join(added, key, "left").select(key, F.col("customers").alias(f"{key}_customers"), *all_tables)
-
-
-def _sweep(shared: DataFrame, contexts: DataFrame, dishes: DataFrame, singles: int, model: Model, seed: int) -> DataFrame:
-    """Seat the customers of all pairs anew, given the totals of the seating in ``tables``."""
-    everywhere = singles + (shared.agg(F.sum("tables")).first()[0] or 0)
-    parent = model.parent(F.col("dish_tables"), everywhere)
-    weighed = (
-        shared.join(_totals(contexts, shared, "context", ["tables"]), "context")
-        .join(_totals(dishes, shared, "dish", ["tables"]), "dish")
-        .select(*shared.columns, model.opening(F.col("context_tables"), parent).alias("opening"))
-    )
-    at = shared.columns.index("tables")
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            customers, opening = batch.column("customers").to_numpy(), batch.column("opening").to_numpy()
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(seat(customers, opening, model.discount, rng).astype(np.int64))
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+                found = split_words(texts)
+                lengths = np.diff(found.offsets) + 1
+                ends = np.cumsum(lengths) - 1
+                hashes = np.zeros(lengths.sum(), np.uint64)
+                inner = np.ones(len(hashes), bool)
+                inner[ends] = False
+                hashes[inner] = found.hashes()
+                words, tokens = np.unique(np.append(np.uint64(EDGE), hashes), return_inverse=True)
+                rows = pa.array(np.arange(start, start + len(texts)))
+                held_out = batch.column("held_out").take(rows).to_numpy(zero_copy_only=False).astype(bool)
+                content = Texts(words, tokens[1:].astype(np.uint32), lengths, held_out, batch.column("doc_id").take(rows))
+                learned = int(lengths[~held_out].sum())
+                yield pa.RecordBatch.from_pylist([_pack(part, part, [learned], content)], PACKED_ARROW)
+                part += 1
+
+    return docs.select("doc_id", "text", "held_out").mapInArrow(cut, PACKED)
+
+
+def _to_ranges(part: int, ranges: int, hashes: np.ndarray, *values: np.ndarray) -> list[dict]:
+    """Sorted hashes and their values, cut by ranges of hashes."""
+    cuts = np.searchsorted(hashes, np.arange(ranges + 1, dtype=object) * 2**64 // ranges) if ranges > 1 else [0, len(hashes)]
+    spans = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return [_pack(i, part, [], [c[s] for c in (hashes, *values)]) for i, s in enumerate(spans) if s.start < s.stop]
+
+
+def _add_up(asked: DataFrame, ranges: int, kind: int) -> DataFrame:
+    """Totals of all parts' values by hash, sent back to each part that asked, and whether it is the first that did.
+
+    ``stats`` describes the first value's totals: their sum, and how many are above 0, 1 and 2.
+    """
 
-    return weighed.mapInArrow(resample, shared.schema)
+    def add(rows: pa.Table) -> pa.Table:
+        source = rows.column("part")[0].as_py()
+        parts, contents = zip(*_unpack(rows), strict=True)
+        hashes, *values = (np.concatenate(c) for c in zip(*contents, strict=True))
+        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        totals = [np.bincount(place, v).astype(np.int64) for v in values]
+        stats = [int(totals[0].sum()), *(int((totals[0] > n).sum()) for n in (0, 1, 2))]
+        is_first = np.zeros(len(hashes), bool)
+        is_first[first] = True
+        ends = np.cumsum([len(c[0]) for c in contents])[:-1]
+        answers = zip(*(np.split(c, ends) for c in (is_first, *(t[place] for t in totals))), strict=True)
+        packed = [_pack(p, source, stats if i == 0 else [0] * 4, a) for i, (p, a) in enumerate(zip(parts, answers, strict=True))]
+        return pa.Table.from_pylist([row | {"kind": kind} for row in packed], PACKED_ARROW)
 
+    return asked.repartition(ranges, "part").groupBy("part").applyInArrow(add, PACKED).checkpoint()
 
-def pair_probabilities(pairs: DataFrame) -> tuple[DataFrame, Model]:
-    """Probability of each dish after its context, and how often the dish occurs (``dish_customers``).
 
-    ``pairs`` is what ``count_pairs`` returns.
-    """
-    trained = pairs.where(F.col("customers") > 0)
-    single = F.count_if(F.col("customers") == 1)
-    contexts, dishes = (
-        trained.groupBy(key).agg(F.sum("customers").alias("customers"), single.alias("single")).checkpoint()
-        for key in ("context", "dish")
-    )
-    tokens, types = dishes.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count("*")).first()
-    once, twice = trained.agg(single, F.count_if(F.col("customers") == 2)).first()
-    model = Model(tokens, types, float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95)))
-    # A single customer always has one table, so only the other pairs are seated anew.
-    shared = trained.where(F.col("customers") > 1).withColumn("tables", F.lit(1).cast("long"))
-    kept = [f"tables_{i}" for i in range(SEATINGS)]
-    for sweep in range(BURN_IN + SEATINGS):
-        shared = _sweep(shared, contexts, dishes, once, model, sweep)
-        if sweep >= BURN_IN:
-            shared = shared.withColumn(kept[sweep - BURN_IN], F.col("tables"))
-        shared = shared.checkpoint()
-    everywhere = shared.agg(*[F.coalesce(F.sum(t), F.lit(0)) for t in kept]).first()
-    others = pairs.where(F.col("customers") <= 1).select("*", *[F.col("customers").alias(t) for t in kept])
-    seated = (
-        others.unionByName(shared.drop("tables"))
-        .join(_totals(contexts, shared, "context", kept), "context", "left")
-        .join(_totals(dishes, shared, "dish", kept), "dish", "left")
-        .na.fill(0)
-    )
-    weights = [
-        F.col("customers")
-        - model.discount * F.col(t)
-        + model.opening(F.col(f"context_{t}"), model.parent(F.col(f"dish_{t}"), once + n))
-        for t, n in zip(kept, everywhere, strict=True)
-    ]
-    probability = sum(weights[1:], weights[0]) / SEATINGS / (F.col("context_customers") + STRENGTH)
-    return seated.select("pair", "context", "dish", "dish_customers", probability.alias("probability")), model
-
-
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """The ``pair`` of every token with the number of its text; the first one of a text has its other columns."""
-    schema = StructType().add("row", LongType()).add("pair", LongType())
-    schema = schema.add("doc_id", docs.schema["doc_id"].dataType).add("held_out", BooleanType())
-    arrow = to_arrow_schema(schema)
+@contextmanager
+def _short_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries made meanwhile remove their shuffle files once they end; what they found is in checkpoints."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+
+def _stats(rows: DataFrame, count: int) -> list[int]:
+    return list(rows.agg(*[F.coalesce(F.sum(F.get("stats", F.lit(i))), F.lit(0)) for i in range(count)]).first())
+
+
+def _each(rows: DataFrame, ask: Callable[[int, object], list[dict]]) -> DataFrame:
+    """``ask(part, content)`` for every row on its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in byte_slices(batch.column("text"), SLICE_BYTES):
-                pair, _, _, text = _tokens(texts)
-                first = np.append(True, text[1:] != text[:-1])
-                own = pa.array(start + text, mask=~first)
-                about = [batch.column(c).take(own).cast(arrow.field(c).type) for c in ("doc_id", "held_out")]
-                yield pa.RecordBatch.from_arrays([pa.array(number + text), pa.array(pair), *about], schema=arrow)
-                number += len(texts)
+            for i in range(len(batch)):
+                for part, content in _unpack(batch.slice(i, 1)):
+                    yield pa.RecordBatch.from_pylist(ask(part, content), PACKED_ARROW)
+
+    return rows.mapInArrow(run, PACKED)
 
-    return docs.select("doc_id", "text", "held_out").mapInArrow(emit, schema)
 
+def _open(rows: pa.Table) -> pa.Table:
+    """What a part seats: the pairs with several customers that no earlier part has."""
+    [(part, texts)] = _unpack(rows)
+    _, context, dish, learned, _ = texts.pairs()
+    first, customers = _totals(rows, PAIRS)
+    size = len(texts.words)
+    single, shared = (customers == 1) & (learned == 1), first & (customers > 1)
+    heard = np.bincount(dish, learned, size).astype(np.int64)
+    alone = [np.bincount(of[single], minlength=size) for of in (dish, context)]
+    seats = Seats(texts.words, heard, *alone, context[shared], dish[shared], customers[shared])
+    return pa.Table.from_pylist([_pack(part, part, [], seats)], PACKED_ARROW)
 
-def score_texts(docs: DataFrame) -> DataFrame:
+
+def _reseat(model: Model, sweep: int, everywhere: int, ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """Seat a part's customers anew by the totals of the sweep before, and ask for those of this one."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        [(part, own)] = _unpack(rows)
+        _, dish, context, _ = _totals(rows, WORDS)
+        opening = model.opening(context[own.context], dish[own.dish], everywhere)
+        hashes = _pair_hash(own.words[own.context], own.words[own.dish])
+        tables = seat(own.shared, opening, model.discount, hashes, sweep)
+        return pa.Table.from_pylist(_to_ranges(part, ranges, *own.ask(tables)), PACKED_ARROW)
+
+    return ask
+
+
+def _learn(texts: DataFrame, parts: int, ranges: int) -> tuple[DataFrame, list[DataFrame], list[int], Model]:
+    """Totals of the pairs; those of the words after each sweep, and all tables then; and the model."""
+
+    def ask_pairs(part: int, content: Texts) -> list[dict]:
+        hashes, _, _, learned, _ = content.pairs()
+        return _to_ranges(part, ranges, hashes, learned)
+
+    pairs = _add_up(_each(texts, ask_pairs), ranges, PAIRS)
+    _, some, several, many = _stats(pairs, 4)
+    once, twice = some - several, several - many
+    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
+    seats = texts.unionByName(pairs).repartition(parts, "part").groupBy("part").applyInArrow(_open, PACKED).checkpoint()
+
+    def ask_first(part: int, content: Seats) -> list[dict]:
+        return _to_ranges(part, ranges, *content.ask(np.ones(len(content.shared))))
+
+    totals = [_add_up(_each(seats, ask_first), ranges, WORDS)]
+    everywhere, types = _stats(totals[0], 2)
+    everywhere, model = [everywhere], Model(discount, types)
+    for sweep in range(1, BURN_IN + SEATINGS + 1):
+        ask_again = _reseat(model, sweep, everywhere[-1], ranges)
+        asked = seats.unionByName(totals[-1]).repartition(parts, "part").groupBy("part").applyInArrow(ask_again, PACKED)
+        totals.append(_add_up(asked, ranges, WORDS))
+        everywhere.append(_stats(totals[-1], 1)[0])
+    return pairs, totals, everywhere, model
+
+
+def score_texts(docs: DataFrame, by_token: bool = False) -> DataFrame:
     """Score every text by a model of those not held out.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; other columns are not
     read. Returns, per row, ``doc_id``, ``held_out``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens that occur in training texts), ``train_tokens``,
     ``base_score`` (log10 probability by additively smoothed word counts) and
-    ``score`` (log10 probability by the model). A null text counts as empty. All
+    ``score`` (log10 probability by the model); with ``by_token`` also
+    ``token_scores``, the model's for each token. A null text counts as empty. All
     words unknown to the training texts count as one word. Without training
     texts every word has the same probability.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    probabilities, model = pair_probabilities(count_pairs(docs).checkpoint())
-    base = F.log10(F.col("dish_customers") + 0.1) - float(np.log10(model.tokens + 0.1 * (model.types + 1)))
-    scores = probabilities.select(
-        "pair", F.log10("probability").alias("score"), base.alias("base"), (F.col("dish_customers") > 0).cast("long").alias("known")
-    )
-    buckets = max(1, -(-model.tokens // BUCKET_TOKENS))
-    return (
-        _occurrences(docs)
-        .repartition(buckets, "pair")
-        .join(scores, "pair")
-        .groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("held_out").alias("held_out"),
-            F.count("*").alias("n_tokens"),
-            F.sum("known").alias("n_known"),
-            F.lit(model.tokens).cast("long").alias("train_tokens"),
-            F.sum("base").alias("base_score"),
-            F.sum("score").alias("score"),
-        )
-        .drop("row")
-    )
+    with _short_shuffles(docs.sparkSession):
+        texts = _cut_texts(docs).checkpoint()
+        parts, (tokens,) = max(1, texts.count()), _stats(texts, 1)
+        pairs, totals, everywhere, model = _learn(texts, parts, max(1, -(-tokens // BUCKET_TOKENS)))
+
+    schema = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("held_out", "boolean")
+    for name in ("n_tokens", "n_known", "train_tokens"):
+        schema = schema.add(name, "long")
+    schema = schema.add("base_score", "double").add("score", "double")
+    if by_token:
+        schema = schema.add("token_scores", ArrayType(DoubleType()))
+    arrow = to_arrow_schema(schema)
+
+    def score(rows: pa.Table) -> pa.Table:
+        [(_, own)] = _unpack(rows)
+        hashes, context, dish, _, place = own.pairs()
+        _, customers = _totals(rows, PAIRS)
+        probability = np.zeros(len(hashes))
+        _, dish_tables, context_tables, heard = _totals(rows, WORDS + BURN_IN)
+        for sweep in range(BURN_IN + 1, BURN_IN + SEATINGS + 1):
+            opening = model.opening(context_tables[context], dish_tables[dish], everywhere[sweep - 1])
+            tables = seat(customers, opening, model.discount, hashes, sweep)
+            _, dish_tables, context_tables, _ = _totals(rows, WORDS + sweep)
+            opening = model.opening(context_tables[context], dish_tables[dish], everywhere[sweep])
+            probability += (customers - model.discount * tables + opening) / SEATINGS
+        # A word is a context as often as it is a dish: something follows each, if only the end.
+        scores = np.log10(probability / (heard[context] + STRENGTH))[place]
+        heard = heard[own.tokens]
+        base = np.log10((heard + 0.1) / (tokens + 0.1 * (model.types + 1)))
+        starts = np.cumsum(own.lengths) - own.lengths
+        sums = [np.add.reduceat(c, starts) for c in ((heard > 0).astype(np.int64), base, scores)]
+        columns = [own.ids, own.held_out, own.lengths, sums[0], np.full(len(starts), tokens), *sums[1:]]
+        if by_token:
+            columns.append(np.split(scores, starts[1:]))
+        arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)]
+        return pa.Table.from_arrays(arrays, schema=arrow)
+
+    gathered = texts.unionByName(pairs)
+    for sweep in range(BURN_IN, BURN_IN + SEATINGS + 1):
+        gathered = gathered.unionByName(totals[sweep].withColumn("kind", F.lit(WORDS + sweep)))
+    return gathered.repartition(parts, "part").groupBy("part").applyInArrow(score, schema)

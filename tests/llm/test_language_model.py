@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hearth.llm import language_model
@@ -53,10 +54,26 @@ def test_every_word_has_a_context_of_its_own(spark):
 def test_probabilities_after_a_context_add_up_to_one(spark):
     rng = random.Random(3)
     texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 40}" for _ in range(30)) for _ in range(200)]
-    # The held-out text has every word, and one unknown word, after w1.
-    texts.append(" ".join(f"w1 {w}" for w in [*sorted({w for t in texts for w in t.split()}), "unknown"]) + " w1")
-    docs = spark.createDataFrame([(t, i == 200) for i, t in enumerate(texts)], "text string, held_out boolean")
-    found, _ = language_model.pair_probabilities(language_model.count_pairs(docs).checkpoint())
-    rows = found.toPandas()
-    after = rows.groupby("context").agg(dishes=("dish", "nunique"), total=("probability", "sum"))
-    assert abs(after.total[after.dishes.idxmax()] - 1) < 1e-9
+    # The held-out text has every word, and one unknown word, after w1; its end follows w1 too.
+    after = [*sorted({w for t in texts for w in t.split()}), "unknown"]
+    texts.append(" ".join(f"w1 {w}" for w in after) + " w1")
+    docs = spark.createDataFrame([(i, t, i == 200) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    [found] = language_model.score_texts(docs, by_token=True).where("held_out").collect()
+    words = [*texts[-1].split(), None]
+    chance = {w: 10**s for before, w, s in zip(words[:-1], words[1:], found.token_scores[1:], strict=True) if before == "w1"}
+    assert len(chance) == len(after) + 1 and abs(sum(chance.values()) - 1) < 1e-9
+    assert abs(sum(found.token_scores) - found.score) < 1e-9 * abs(found.score)
+
+
+def test_tables_follow_the_seating_of_single_customers():
+    """The mean number of tables equals that of customers who come one by one."""
+    rng = np.random.default_rng(1)
+    pairs = rng.integers(0, 1 << 63, 20_000).astype(np.uint64)
+    tables = language_model.seat(np.full(20_000, 15), np.full(20_000, 2.0), 0.5, pairs, 3)
+    slow = np.ones(20_000)
+    for n in range(1, 15):
+        slow += rng.random(20_000) < 2.0 / (2.0 + n - 0.5 * slow)
+    assert abs(tables.mean() - slow.mean()) < 0.08 and abs(tables.std() - slow.std()) < 0.08
+    for chance in (0.02, 0.2):
+        drawn = language_model._binomial(np.full(20_000, 400), np.full(20_000, chance), rng.random(20_000), rng.random(20_000))
+        assert abs(drawn.mean() - 400 * chance) < 0.3 and abs(drawn.var() / (400 * chance * (1 - chance)) - 1) < 0.06
