@@ -15,6 +15,7 @@ by its hash, so every part that has the pair sees the same seating.
 
 from __future__ import annotations
 
+import io
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -51,9 +52,25 @@ PACKED_ARROW = pa.schema(
 TEXTS, PAIRS, WORDS = 0, 1, 2
 
 
+def _from_planes(dtype: str, planes: bytes) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
+class _PlanePickler(pickle.Pickler):
+    """Writes all first bytes of an array's numbers, then all second ones and so on, which packs better."""
+
+    def reducer_override(self, value: object) -> object:
+        if isinstance(value, np.ndarray) and value.dtype.itemsize > 1 and len(value):
+            planes = np.ascontiguousarray(value).view(np.uint8).reshape(len(value), -1).T
+            return _from_planes, (value.dtype.str, planes.tobytes())
+        return NotImplemented
+
+
 def _pack(part: int, source: int, stats: list[int], content: object) -> dict:
-    data = zstandard.compress(pickle.dumps(content, 5), 1)
-    return {"part": part, "kind": TEXTS, "source": source, "stats": stats, "data": data}
+    written = io.BytesIO()
+    _PlanePickler(written, 5).dump(content)
+    return {"part": part, "kind": TEXTS, "source": source, "stats": stats, "data": zstandard.compress(written.getbuffer(), 1)}
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch, kind: int = TEXTS) -> list[tuple[int, object]]:
@@ -139,6 +156,17 @@ class Texts:
     held_out: np.ndarray
     ids: pa.Array
 
+    def __getstate__(self) -> dict:
+        """Tokens are written as the ranks of their words by frequency, which are small numbers mostly."""
+        by_count = np.argsort(-np.bincount(self.tokens, minlength=len(self.words)), kind="stable").astype(np.uint32)
+        rank = np.empty_like(by_count)
+        rank[by_count] = np.arange(len(rank))
+        return self.__dict__ | {"tokens": rank[self.tokens], "by_count": by_count}
+
+    def __setstate__(self, state: dict) -> None:
+        by_count = state.pop("by_count")
+        self.__dict__.update(state, tokens=by_count[state["tokens"]])
+
     def pairs(self) -> tuple[np.ndarray, ...]:
         """Hash, context, dish and learned customers of each different pair, by hash; and the pair of every token."""
         context = np.concatenate([[0], self.tokens[:-1]]).astype(np.int64)
@@ -166,9 +194,9 @@ class Seats:
     shared: np.ndarray
 
     def ask(self, tables: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Hashes of the words, with their tables as dishes and as contexts, and their customers."""
+        """Hashes of the words, with their tables as dishes and as contexts."""
         dish, context = (np.bincount(of, tables, len(self.words)) for of in (self.dish, self.context))
-        return self.words, self.single_dish + dish.astype(np.int64), self.single_context + context.astype(np.int64), self.customers
+        return self.words, self.single_dish + dish.astype(np.int64), self.single_context + context.astype(np.int64)
 
 
 def _cut_texts(docs: DataFrame) -> DataFrame:
@@ -204,7 +232,7 @@ def _to_ranges(part: int, ranges: int, hashes: np.ndarray, *values: np.ndarray)
 
 
 def _add_up(asked: DataFrame, ranges: int, kind: int) -> DataFrame:
-    """Totals of all parts' values by hash, sent back to each part that asked, and whether it is the first that did.
+    """Totals of all parts' values by hash, sent back to each part that asked; for pairs also whether it is the first that did.
 
     ``stats`` describes the first value's totals: their sum, and how many are above 0, 1 and 2.
     """
@@ -219,7 +247,8 @@ def _add_up(asked: DataFrame, ranges: int, kind: int) -> DataFrame:
         is_first = np.zeros(len(hashes), bool)
         is_first[first] = True
         ends = np.cumsum([len(c[0]) for c in contents])[:-1]
-        answers = zip(*(np.split(c, ends) for c in (is_first, *(t[place] for t in totals))), strict=True)
+        columns = [is_first] * (kind == PAIRS) + [t[place] for t in totals]
+        answers = zip(*(np.split(c, ends) for c in columns), strict=True)
         packed = [_pack(p, source, stats if i == 0 else [0] * 4, a) for i, (p, a) in enumerate(zip(parts, answers, strict=True))]
         return pa.Table.from_pylist([row | {"kind": kind} for row in packed], PACKED_ARROW)
 
@@ -268,15 +297,19 @@ def _open(rows: pa.Table) -> pa.Table:
 
 
 def _reseat(model: Model, sweep: int, everywhere: int, ranges: int) -> Callable[[pa.Table], pa.Table]:
-    """Seat a part's customers anew by the totals of the sweep before, and ask for those of this one."""
+    """Seat a part's customers anew by the totals of the sweep before, and ask for those of this one.
+
+    The last sweep of the burn-in also asks for the customers of each word.
+    """
 
     def ask(rows: pa.Table) -> pa.Table:
         [(part, own)] = _unpack(rows)
-        _, dish, context, _ = _totals(rows, WORDS)
+        dish, context, *_ = _totals(rows, WORDS)
         opening = model.opening(context[own.context], dish[own.dish], everywhere)
         hashes = _pair_hash(own.words[own.context], own.words[own.dish])
         tables = seat(own.shared, opening, model.discount, hashes, sweep)
-        return pa.Table.from_pylist(_to_ranges(part, ranges, *own.ask(tables)), PACKED_ARROW)
+        customers = [own.customers] * (sweep == BURN_IN)
+        return pa.Table.from_pylist(_to_ranges(part, ranges, *own.ask(tables), *customers), PACKED_ARROW)
 
     return ask
 
@@ -339,11 +372,11 @@ def score_texts(docs: DataFrame, by_token: bool = False) -> DataFrame:
         hashes, context, dish, _, place = own.pairs()
         _, customers = _totals(rows, PAIRS)
         probability = np.zeros(len(hashes))
-        _, dish_tables, context_tables, heard = _totals(rows, WORDS + BURN_IN)
+        dish_tables, context_tables, heard = _totals(rows, WORDS + BURN_IN)
         for sweep in range(BURN_IN + 1, BURN_IN + SEATINGS + 1):
             opening = model.opening(context_tables[context], dish_tables[dish], everywhere[sweep - 1])
             tables = seat(customers, opening, model.discount, hashes, sweep)
-            _, dish_tables, context_tables, _ = _totals(rows, WORDS + sweep)
+            dish_tables, context_tables = _totals(rows, WORDS + sweep)
             opening = model.opening(context_tables[context], dish_tables[dish], everywhere[sweep])
             probability += (customers - model.discount * tables + opening) / SEATINGS
         # A word is a context as often as it is a dish: something follows each, if only the end.
