@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from hearth.operators import learning as L
 from hearth.plans import learning_jobs
 
+score = L.score_samples
+
 
 @pytest.fixture(scope="module")
 def problem():
@@ -61,3 +63,27 @@ def test_stored_models_score_and_describe_themselves(spark, data_root):
     nodes = learning_jobs.tree_nodes(spark, folder).toPandas()
     assert nodes.depth.max() <= L.TREE_DEPTH and (nodes[nodes.is_leaf].rows >= L.MIN_LEAF).all()
     assert nodes[nodes.node_id == 0].parent_id.isna().all()
+
+
+def test_few_actuators_are_fitted_side_by_side(spark):
+    sample = "array<struct<state_id:long,label:int,split:string,weight:double,features:array<double>>>"
+    samples = [(i, i % 2, "train", 1.0, [float(i % 3)]) for i in range(12)]
+    rows = [(home, "light.a", ["x"], samples) for home in range(40)]
+    inputs = spark.createDataFrame(rows, f"home_id long, actuator string, feature_names array<string>, samples {sample}")
+    fitted = L.fit_models(inputs, ("DecisionTreeClassifier",))
+    assert fitted.select(F.spark_partition_id()).distinct().count() > 4 and fitted.count() == 40
+
+
+def test_a_model_is_sent_once_a_day(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(L, "score_samples", lambda rows: sent.append(rows.count()) or score(rows))
+    node = (0, 0, -1, None, 0.0, 9, 0.75)
+    about = (1, "light.a", "DecisionTreeClassifier", ["x"], None, None, None, None, [node], None)
+    models = spark.createDataFrame([about], L.MODEL_SCHEMA)
+    live = spark.range(24).select(
+        F.col("id").alias("event_id"), F.lit(1).cast("long").alias("home_id"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("ts"), F.create_map(F.lit("x"), F.lit(1.0)).alias("features"),
+    )
+    found = L.predict(models, live).collect()
+    assert sent == [1] and sorted(r.event_id for r in found) == list(range(24))
+    assert {(r.score, r.prediction) for r in found} == {(0.75, 1)}
