@@ -51,15 +51,15 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 
 def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents dealt uniformly into 40 shards whose row counts differ by one at most."""
+    """All documents dealt uniformly into 40 shards whose row counts differ by one at most.
+
+    The documents themselves travel to their shards; size and checksum are those of the texts that arrive.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return sharding.shard_rows(rows).select(
+    return sharding.shard_rows(_table(spark, folder, "documents")).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1 << 20
+BLOCK_ROWS = 1 << 17
 #: NumPy draws from urns of fewer balls than this.
 NUMPY_BALLS = 1_000_000_000
 
@@ -97,7 +97,10 @@ def shard_rows(rows: DataFrame, shards: int = 40, seed: int = 17, block_rows: in
         "block", F.floor(F.col("draw") * blocks)
     )
     # A shard may outgrow a task, so it is permuted by blocks of the drawn numbers.
-    filled = sent.groupBy("shard", "block").count()
+    # Its blocks are counted by dealing the bare places once more, without the rows.
+    bare = rows.select(F.spark_partition_id().alias("part"), F.lit(0).alias("row"))
+    places = bare.mapInArrow(deal, "row int, shard int, draw double")
+    filled = places.groupBy("shard", F.floor(F.col("draw") * blocks).alias("block")).count()
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = filled.select("shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     order = Window.partitionBy("shard", "block").orderBy("draw")

@@ -1,8 +1,10 @@
 """Shards have exact sizes and gapless slots, and the matrix keeps its margins."""
 
+import zlib
+
 import numpy as np
 
-from hearth.llm import sharding
+from hearth.llm import queries, sharding
 
 
 def test_matrix_margins():
@@ -38,3 +40,13 @@ def test_counts_from_very_large_urns():
         own = np.array([sharding.draw_count(good, bad, taken, rng) for _ in range(20_000)])
         drawn = rng.hypergeometric(good, bad, taken, 20_000)
         assert abs(own.mean() - drawn.mean()) < 0.1 and abs(own.std() / drawn.std() - 1) < 0.05
+
+
+def test_whole_documents_travel(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "é x"), (2, None), (3, "made up")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    sent, shard_rows = [], sharding.shard_rows
+    monkeypatch.setattr(sharding, "shard_rows", lambda rows: sent.append(rows.columns) or shard_rows(rows))
+    found = {r.doc_id: (r.size, r.text_crc32) for r in queries.uniform_shards(spark, str(tmp_path)).collect()}
+    assert sent == [["doc_id", "text"]]
+    assert found == {1: (20, zlib.crc32("é x".encode())), 2: (16, 0), 3: (23, zlib.crc32(b"made up"))}
