@@ -19,7 +19,7 @@ import io
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,8 @@ SEATINGS = 4
 STRENGTH = 5.0
 #: From so many expected new tables on, their number is drawn from the normal distribution.
 MANY_TABLES = 30
+#: Pairs seated side by side; their numbers stay in the processor's cache.
+SEATED_AT_ONCE = 16_384
 
 #: Packed arrays on their way to a ``part`` of the texts or a range of hashes, from ``source``.
 PACKED = "part long, kind int, source long, stats array<long>, data binary"
@@ -85,9 +87,12 @@ def _totals(rows: pa.Table, kind: int) -> list[np.ndarray]:
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
+    x = x ^ (x >> np.uint64(31))
+    x *= np.uint64(0x9E3779B97F4A7C15)
+    x ^= x >> np.uint64(29)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(32)
+    return x
 
 
 def _pair_hash(context: np.ndarray, dish: np.ndarray) -> np.ndarray:
@@ -96,42 +101,82 @@ def _pair_hash(context: np.ndarray, dish: np.ndarray) -> np.ndarray:
 
 def _binomial(trials: np.ndarray, chance: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
     """Successes among ``trials``, told by two uniform numbers each."""
-    mean = trials * chance
-    normal = np.sqrt(-2 * np.log1p(-u)) * np.cos(2 * np.pi * v)
-    drawn = np.rint(mean + np.sqrt(mean * (1 - chance)) * normal).clip(0, trials)
-    left = np.flatnonzero(mean < MANY_TABLES)
-    drawn[left] = 0
-    mass = (1 - chance[left]) ** trials[left]
-    below, k = mass.copy(), 0
+    mean, drawn = trials * chance, np.zeros(len(trials))
+    left = np.arange(len(trials))
+    if mean.max(initial=0) >= MANY_TABLES:
+        many, left = np.flatnonzero(mean >= MANY_TABLES), np.flatnonzero(mean < MANY_TABLES)
+        normal = np.sqrt(-2 * np.log1p(-u[many])) * np.cos(2 * np.pi * v[many])
+        drawn[many] = np.rint(mean[many] + np.sqrt(mean[many] * (1 - chance[many])) * normal).clip(0, trials[many])
+        trials, chance, u = trials[left], chance[left], u[left]
+    mass = np.exp(trials * np.log(1 - chance))
+    below, odds, k = mass, chance / (1 - chance), 0
     while len(left):
-        more = (u[left] > below) & (k < trials[left])
-        left, mass, below = left[more], mass[more], below[more]
+        more = np.flatnonzero((u > below) & (k < trials))
+        left, mass, below, odds, trials, u = (c[more] for c in (left, mass, below, odds, trials, u))
         k += 1
-        mass = mass * (trials[left] - k + 1) / k * chance[left] / (1 - chance[left])
+        mass = mass * odds * ((trials - k + 1) / k)
         below = below + mass
         drawn[left] = k
     return drawn
 
 
+def _in_order(values: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """``values`` (from 0, up to ``end``) sorted, and where each stood."""
+    bits = len(values).bit_length()
+    if end.bit_length() + bits > 63:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    # Numbers that hold value and position sort much faster than positions by value.
+    both = np.sort(values << bits | np.arange(len(values)))
+    return both >> bits, both & (1 << bits) - 1
+
+
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, pairs: np.ndarray, sweep: int) -> np.ndarray:
     """Tables at which the customers of each of ``pairs`` sit when seated anew.
 
     ``opening`` is the weight of a new table. Customers come one by one at
     first and later in groups that double, within which the odds stand still.
     """
-    tables, seated = np.minimum(customers, 1).astype(float), np.ones(len(customers), np.int64)
-    open_pairs, step = np.flatnonzero(customers > 1), 0
-    while len(open_pairs):
-        n, t, a = seated[open_pairs], tables[open_pairs], opening[open_pairs]
-        group = np.minimum(np.maximum(n // 8, 1), customers[open_pairs] - n)
-        draws = [_mix(pairs[open_pairs] + np.uint64((sweep << 32) + 2 * step + i)) / 2.0**64 for i in (1, 2)]
-        u, v = (np.minimum(d, 1 - 2.0**-53) for d in draws)
-        tables[open_pairs] = t + _binomial(group, a / (a + n - discount * t), u, v)
-        seated[open_pairs] = n + group
-        open_pairs, step = open_pairs[seated[open_pairs] < customers[open_pairs]], step + 1
+    tables = np.minimum(customers, 1).astype(float)
+    several = np.flatnonzero(customers > 1)
+    most = int(customers.max(initial=0))
+    several = several[_in_order(most - customers[several], most)[1]]
+    for start in range(0, len(several), SEATED_AT_ONCE):
+        at = several[start : start + SEATED_AT_ONCE]
+        tables[at] = _seat_in_step(customers[at], opening[at], discount, pairs[at] + np.uint64(sweep << 32))
     return tables
 
 
+def _seat_in_step(customers: np.ndarray, opening: np.ndarray, discount: float, pairs: np.ndarray) -> np.ndarray:
+    """Tables of pairs by falling number of customers: those with customers left are always the first ones."""
+
+    def draw(number: int) -> np.ndarray:
+        return (_mix(pairs[:left] + np.uint64(number)) >> np.uint64(11)).astype(np.int64) * 2.0**-53
+
+    tables, fewest_first = np.ones(len(customers)), customers[::-1]
+    left, seated, step = len(customers), 1, 0
+    while left:
+        a, t, group = opening[:left], tables[:left], max(seated // 8, 1)
+        chance, u = a / (a + seated - discount * t), draw(2 * step + 1)
+        if group == 1:
+            t += u > 1 - chance
+        else:
+            v = draw(2 * step + 2) if group >= MANY_TABLES else u
+            t += _binomial(np.minimum(group, customers[:left] - seated), chance, u, v)
+        seated, step = seated + group, step + 1
+        left = len(customers) - int(np.searchsorted(fewest_first, seated, "right"))
+    return tables
+
+
+def _distinct(values: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``values`` (from 0, below ``end``) in order, and the place of each value among them."""
+    values, position = _in_order(values, end)
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    place = np.empty(len(values), np.int64)
+    place[position] = np.cumsum(new) - 1
+    return values[new], place
+
+
 @dataclass
 class Model:
     """Discount of every restaurant, and how many different words were learned."""
@@ -170,7 +215,7 @@ class Texts:
     def pairs(self) -> tuple[np.ndarray, ...]:
         """Hash, context, dish and learned customers of each different pair, by hash; and the pair of every token."""
         context = np.concatenate([[0], self.tokens[:-1]]).astype(np.int64)
-        pair, place = np.unique(context * len(self.words) + self.tokens, return_inverse=True)
+        pair, place = _distinct(context * len(self.words) + self.tokens, len(self.words) ** 2)
         context, dish = np.divmod(pair, len(self.words))
         hashes = _pair_hash(self.words[context], self.words[dish])
         order = np.argsort(hashes)
@@ -209,14 +254,15 @@ def _cut_texts(docs: DataFrame) -> DataFrame:
                 found = split_words(texts)
                 lengths = np.diff(found.offsets) + 1
                 ends = np.cumsum(lengths) - 1
-                hashes = np.zeros(lengths.sum(), np.uint64)
-                inner = np.ones(len(hashes), bool)
+                different = replace(found, codes=np.arange(len(found.distinct))).hashes()
+                words, place = np.unique(np.append(np.uint64(EDGE), different), return_inverse=True)
+                tokens = np.full(lengths.sum(), place[0], np.uint32)
+                inner = np.ones(len(tokens), bool)
                 inner[ends] = False
-                hashes[inner] = found.hashes()
-                words, tokens = np.unique(np.append(np.uint64(EDGE), hashes), return_inverse=True)
+                tokens[inner] = place[1:][found.codes]
                 rows = pa.array(np.arange(start, start + len(texts)))
                 held_out = batch.column("held_out").take(rows).to_numpy(zero_copy_only=False).astype(bool)
-                content = Texts(words, tokens[1:].astype(np.uint32), lengths, held_out, batch.column("doc_id").take(rows))
+                content = Texts(words, tokens, lengths, held_out, batch.column("doc_id").take(rows))
                 learned = int(lengths[~held_out].sum())
                 yield pa.RecordBatch.from_pylist([_pack(part, part, [learned], content)], PACKED_ARROW)
                 part += 1
@@ -373,8 +419,8 @@ def score_texts(docs: DataFrame, by_token: bool = False) -> DataFrame:
         _, customers = _totals(rows, PAIRS)
         probability = np.zeros(len(hashes))
         dish_tables, context_tables, heard = _totals(rows, WORDS + BURN_IN)
+        opening = model.opening(context_tables[context], dish_tables[dish], everywhere[BURN_IN])
         for sweep in range(BURN_IN + 1, BURN_IN + SEATINGS + 1):
-            opening = model.opening(context_tables[context], dish_tables[dish], everywhere[sweep - 1])
             tables = seat(customers, opening, model.discount, hashes, sweep)
             dish_tables, context_tables = _totals(rows, WORDS + sweep)
             opening = model.opening(context_tables[context], dish_tables[dish], everywhere[sweep])

@@ -77,3 +77,23 @@ def test_tables_follow_the_seating_of_single_customers():
     for chance in (0.02, 0.2):
         drawn = language_model._binomial(np.full(20_000, 400), np.full(20_000, chance), rng.random(20_000), rng.random(20_000))
         assert abs(drawn.mean() - 400 * chance) < 0.3 and abs(drawn.var() / (400 * chance * (1 - chance)) - 1) < 0.06
+
+
+def test_a_pair_is_seated_alike_in_any_company(monkeypatch):
+    """Blocks and order of the pairs seated together change nothing."""
+    rng = np.random.default_rng(4)
+    customers = np.minimum(rng.pareto(0.7, 3000), 1e5).astype(np.int64)
+    pairs = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
+    opening = rng.random(3000) * 4
+    together = language_model.seat(customers, opening, 0.6, pairs, 5)
+    monkeypatch.setattr(language_model, "SEATED_AT_ONCE", 7)
+    some = rng.permutation(3000)[:500]
+    assert (language_model.seat(customers[some], opening[some], 0.6, pairs[some], 5) == together[some]).all()
+    assert (together <= customers).all() and ((together > 0) == (customers > 0)).all()
+
+
+def test_different_values_and_their_places():
+    values = np.random.default_rng(5).integers(0, 50, 1000)
+    for end in (50, 1 << 62):  # the second leaves no room for positions beside the values
+        different, place = language_model._distinct(values, end)
+        assert (different == np.unique(values)).all() and (different[place] == values).all()
