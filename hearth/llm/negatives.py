@@ -1,8 +1,9 @@
 """Hard negatives: rows of another label that score close below an anchor's own positives.
 
 Anchors and candidates are dealt into blocks, and each pair of blocks is one
-tile: a product of integer matrices by Strassen's method. A first pass over the
-tiles keeps each anchor's best positives, a second one the best negatives in
+tile: a product of integer matrices by Strassen's method. Tiles are made where a
+group of candidate blocks lies, so what is sent grows with the rows and not with
+the tiles. A first pass over the tiles keeps each anchor's best positives, a second one the best negatives in
 the score window below each positive. What the tiles of one task keep is merged
 as it grows, so that little is left to merge between tasks.
 """
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 ANCHOR_BLOCK = 512
 CANDIDATE_BLOCK = 4_096
+#: Groups of candidate blocks; each anchor is sent to every group once.
+GROUPS = 64
 LEAF = 32
 HELD = 1_000_000
 NONE = np.iinfo(np.int64).min
@@ -97,8 +100,10 @@ def _score_tiles(anchors: DataFrame, candidates: DataFrame, pick, names: list[st
     """
     rows, blocks = _blocks(candidates, CANDIDATE_BLOCK, "candidates")
     asked = _blocks(anchors, ANCHOR_BLOCK, "anchors")[0]
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    tiles = asked.withColumn("candidates_block", every).join(rows, ["width", "candidates_block"])
+    groups = min(blocks, GROUPS)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))
+    group = F.pmod("candidates_block", F.lit(groups)).cast("long")
+    tiles = asked.withColumn("group", every).join(rows.withColumn("group", group), ["width", "group"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.int64)] * len(names)

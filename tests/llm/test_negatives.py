@@ -47,3 +47,13 @@ def test_negatives_equal_brute_force(spark, monkeypatch):
         found = [tuple(r) for r in queries.mined_negatives(table).collect()]
         assert len(found) == len(set(found)) and set(found) == wanted
     assert queries.mined_negatives(table.limit(0)).count() == 0
+
+
+def test_groups_of_candidate_blocks_miss_no_tile(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "GROUPS", 3)
+    monkeypatch.setattr(negatives, "CANDIDATE_BLOCK", 20)
+    rng = np.random.default_rng(6)
+    rows = [(i, (1 + rng.random(8)).tolist(), i % 4) for i in range(300)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = [tuple(r) for r in queries.mined_negatives(table).collect()]
+    assert len(found) == len(set(found)) and set(found) == by_hand(rows, range(0, 300, 50))
