@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,11 @@ def test_a_model_is_sent_once_a_day(spark, monkeypatch):
     found = L.predict(models, live).collect()
     assert sent == [1] and sorted(r.event_id for r in found) == list(range(24))
     assert {(r.score, r.prediction) for r in found} == {(0.75, 1)}
+
+
+def test_samples_stay_arrays_in_a_fit(problem):
+    x, y, w = problem
+    columns = {"features": pa.array(x.tolist()), "label": pa.array(y.astype(int)), "weight": pa.array(w)}
+    train = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    found = L._try_fit("LogisticRegression", train, 3)
+    assert found == L._fit("LogisticRegression", x, y, w, 3)
