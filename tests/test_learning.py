@@ -96,3 +96,25 @@ def test_samples_stay_arrays_in_a_fit(problem):
     train = pa.StructArray.from_arrays(list(columns.values()), list(columns))
     found = L._try_fit("LogisticRegression", train, 3)
     assert found == L._fit("LogisticRegression", x, y, w, 3)
+
+
+def test_the_trees_of_a_forest_grow_together(problem, monkeypatch):
+    x, y, w = problem
+    passes, search = [], L._best_splits
+    monkeypatch.setattr(L, "_best_splits", lambda *a: passes.append(1) or search(*a))
+    found = L._fit("RandomForestClassifier", x, y, w, 3)["nodes"]
+    assert len(passes) <= L.FOREST_DEPTH + 1 and found == L._fit("RandomForestClassifier", x, y, w, 3)["nodes"]
+    nodes = {(n["tree"], n["node"]): n for n in found.to_pylist()}
+    assert {tree for tree, _ in nodes} == set(range(L.FOREST_TREES))
+    for (tree, node), n in nodes.items():
+        assert n["rows"] >= L.MIN_LEAF and (n["feature"] < 0) == (n["threshold"] is None)
+        if n["feature"] >= 0:
+            assert n["rows"] == sum(nodes[tree, 2 * node + side]["rows"] for side in (1, 2))
+
+
+def test_a_split_leaves_the_least_impurity(problem):
+    x, y, w = problem
+    codes, values = L._numbered(x)
+    every = np.arange(x.shape[1])[None]
+    split, column, _, threshold = L._best_splits(every, codes, values, np.arange(len(y)), np.zeros(len(y), int), w, w * y)
+    assert split.tolist() == [0] and (column[0], threshold[0]) == L._best_split(x.T, w * y, w)
