@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from hearth.llm.ragged import Words, byte_slices, spread, sums
 
 KEPT_PARTS = 250_000
+#: Bytes of text that are split at once; what a worker needs for splitting is many times as much.
+SPLIT_BYTES = 2 << 20
 #: Texts with special tokens, or with the one letter that grows in lower case, are encoded whole.
 WHOLE = r"<\||İ"
 LETTER, NUMBER, WHITE, OTHER = range(4)
@@ -35,12 +37,14 @@ CONTRACTIONS = {"s": "", "t": "", "m": "", "d": "", "r": "e", "v": "e", "l": "l"
 @cache
 def _kinds() -> np.ndarray:
     """The kind of every Unicode code point, as the tokenizers' patterns tell them apart."""
-    points = np.arange(0x110000, dtype="<u4")
-    real = np.flatnonzero((points < 0xD800) | (points > 0xDFFF))
-    chars = pa.array(list(points[real].tobytes().decode("utf-32-le")))
-    kinds = np.full(len(points), OTHER, np.int8)
-    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"[\s\x0b\x{85}\p{Z}]")):
-        kinds[real[pc.match_substring_regex(chars, pattern).to_numpy(zero_copy_only=False)]] = kind
+    kinds = np.full(0x110000, OTHER, np.int8)
+    # All characters at once would take a worker's memory many times over what the kinds take.
+    for start in range(0, len(kinds), 0x8000):
+        points = np.arange(start, start + 0x8000, dtype="<u4")
+        real = points[(points < 0xD800) | (points > 0xDFFF)]
+        chars = pa.array(list(real.tobytes().decode("utf-32-le")), pa.string())
+        for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"[\s\x0b\x{85}\p{Z}]")):
+            kinds[real[pc.match_substring_regex(chars, pattern).to_numpy(zero_copy_only=False)]] = kind
     return kinds
 
 
@@ -173,7 +177,7 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in byte_slices(batch.column("text")):
+            for start, texts in byte_slices(batch.column("text"), SPLIT_BYTES):
                 words, _, lengths = encode_texts(texts, tokenizer, lower=False)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -209,7 +213,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in byte_slices(batch.column("text")):
+            for first, texts in byte_slices(batch.column("text"), SPLIT_BYTES):
                 ids, offsets = text_ids(texts, tokenizer)
                 rows = []
                 for i in range(len(texts)):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -86,3 +87,13 @@ def test_fewer_sequences_are_fitter():
     """Ten sequences at 70% beat six full ones and five at 20%."""
     even, uneven = np.full(10, 70), np.array([100] * 6 + [20] * 5)
     assert packing.fitness(np.arange(10), even, 100) > packing.fitness(np.arange(11), uneven, 100)
+
+
+def test_character_kinds_take_little_memory():
+    tracemalloc.start()
+    try:
+        kinds = tokens._kinds.__wrapped__()
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+    assert [kinds[ord(c)] for c in "aß5　-\U00020000"] == [0, 0, 1, 2, 3, 0]
