@@ -23,6 +23,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,8 @@ def _pack(part: int, source: int, stats: list[int], content: object) -> dict:
 
 def _unpack(rows: pa.Table | pa.RecordBatch, kind: int = TEXTS) -> list[tuple[int, object]]:
     """Sources and contents of one kind, by source."""
-    chosen = [r for r in rows.select(["kind", "source", "data"]).to_pylist() if r["kind"] == kind]
+    # Only what is asked for is copied out of the rows, which hold many megabytes of other kinds.
+    chosen = rows.filter(pc.equal(rows.column("kind"), kind)).select(["source", "data"]).to_pylist()
     return [(r["source"], pickle.loads(zstandard.decompress(r["data"]))) for r in sorted(chosen, key=lambda r: r["source"])]
 
 
@@ -131,16 +133,24 @@ def _in_order(values: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return both >> bits, both & (1 << bits) - 1
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, pairs: np.ndarray, sweep: int) -> np.ndarray:
+def by_customers(customers: np.ndarray) -> np.ndarray:
+    """The pairs with several customers, by falling number of them."""
+    several = np.flatnonzero(customers > 1)
+    most = int(customers.max(initial=0))
+    return several[_in_order(most - customers[several], most)[1]]
+
+
+def seat(
+    customers: np.ndarray, opening: np.ndarray, discount: float, pairs: np.ndarray, sweep: int, several: np.ndarray | None = None
+) -> np.ndarray:
     """Tables at which the customers of each of ``pairs`` sit when seated anew.
 
     ``opening`` is the weight of a new table. Customers come one by one at
     first and later in groups that double, within which the odds stand still.
+    Who seats the same customers often finds ``several`` once, by :func:`by_customers`.
     """
     tables = np.minimum(customers, 1).astype(float)
-    several = np.flatnonzero(customers > 1)
-    most = int(customers.max(initial=0))
-    several = several[_in_order(most - customers[several], most)[1]]
+    several = by_customers(customers) if several is None else several
     for start in range(0, len(several), SEATED_AT_ONCE):
         at = several[start : start + SEATED_AT_ONCE]
         tables[at] = _seat_in_step(customers[at], opening[at], discount, pairs[at] + np.uint64(sweep << 32))
@@ -417,11 +427,11 @@ def score_texts(docs: DataFrame, by_token: bool = False) -> DataFrame:
         [(_, own)] = _unpack(rows)
         hashes, context, dish, _, place = own.pairs()
         _, customers = _totals(rows, PAIRS)
-        probability = np.zeros(len(hashes))
+        probability, several = np.zeros(len(hashes)), by_customers(customers)
         dish_tables, context_tables, heard = _totals(rows, WORDS + BURN_IN)
         opening = model.opening(context_tables[context], dish_tables[dish], everywhere[BURN_IN])
         for sweep in range(BURN_IN + 1, BURN_IN + SEATINGS + 1):
-            tables = seat(customers, opening, model.discount, hashes, sweep)
+            tables = seat(customers, opening, model.discount, hashes, sweep, several)
             dish_tables, context_tables = _totals(rows, WORDS + sweep)
             opening = model.opening(context_tables[context], dish_tables[dish], everywhere[sweep])
             probability += (customers - model.discount * tables + opening) / SEATINGS
