@@ -118,3 +118,16 @@ def test_a_split_leaves_the_least_impurity(problem):
     every = np.arange(x.shape[1])[None]
     split, column, _, threshold = L._best_splits(every, codes, values, np.arange(len(y)), np.zeros(len(y), int), w, w * y)
     assert split.tolist() == [0] and (column[0], threshold[0]) == L._best_split(x.T, w * y, w)
+
+
+def test_actuators_are_fitted_and_scored_one_by_one(spark):
+    sample = "array<struct<state_id:long,label:int,split:string,weight:double,features:array<double>>>"
+    samples = [(i, i % 2, "test" if i > 11 else "train", 1.0, [float(i % 3)]) for i in range(16)]
+    rows = [(home, "light.a", ["x"], samples) for home in range(20)]
+    inputs = spark.createDataFrame(rows, f"home_id long, actuator string, feature_names array<string>, samples {sample}")
+    fitted = L.fit_models(inputs, ("DecisionTreeClassifier", "LogisticRegression")).checkpoint()
+    scored = L.score_rows(fitted, inputs)
+    for found in (L.fit_models(inputs), scored):
+        assert "InArrow" in (plan := found._jdf.queryExecution().executedPlan().toString()) and "MapInArrow" not in plan
+    assert scored.count() == 20 * 2 * 4 and scored.where("state_id < 12").count() == 0
+    assert L.score_rows(fitted, inputs, only_test=False).count() == 20 * 2 * 16
